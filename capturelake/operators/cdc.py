@@ -98,8 +98,11 @@ def route(messages: DataFrame, routes: DataFrame, how: str = "inner") -> DataFra
 
 def route_by_source(messages: DataFrame, routes: DataFrame, how: str = "inner") -> DataFrame:
     """Like :func:`route`, matching the trimmed, upper-cased table name."""
-    r = broadcast_if_small(routes.withColumn("route_key", F.upper(F.trim("sourceTableName")))
-                           .dropDuplicates(["route_key"]))
+    keyed = routes.drop("route_key").withColumn("route_key", F.upper(F.trim("sourceTableName")))
+    fields = [F.col(c) for c in keyed.columns if c != "route_key"]
+    first = keyed.groupBy("route_key").agg(F.min_by(F.struct(*fields), F.col("feed_pos")).alias("f")) \
+        .select("route_key", "f.*")
+    r = broadcast_if_small(first)
     return messages.join(r, source_table() == r["route_key"], how).drop("route_key")
 
 

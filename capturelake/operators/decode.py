@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
 # Strict JSON: no single quotes, no NaN or Infinity, no leading zeros, no comments.
@@ -46,3 +47,13 @@ def body_status(body_bytes: Column, body_text: Column, parsed: Column) -> Column
             .when(F.try_parse_json(body_text).isNull(), F.lit("not_json"))
             .when(~body_text.rlike(r"^\s*\{"), F.lit("not_object"))
             .otherwise(F.lit("object")))
+
+
+# A schema that reads no field: parsing with it only tokenizes the body to check it.
+_PROBE = T.StructType([T.StructField("_probe", T.StringType()), T.StructField(CORRUPT, T.StringType())])
+
+
+def with_body_status(df: DataFrame) -> DataFrame:
+    """Add ``body_status`` to capture records without extracting any field."""
+    text = F.col("Body").cast("string")
+    return df.withColumn("body_status", body_status(F.col("Body"), text, F.from_json(text, _PROBE, STRICT_JSON)))
