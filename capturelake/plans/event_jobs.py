@@ -54,6 +54,11 @@ def run_event_slice(spark: SparkSession, records: DataFrame, slice_time: str, de
     return {"slice": sid, "skipped": None}
 
 
+def empty_event_rows(spark: SparkSession) -> DataFrame:
+    """An event table with no rows, for slices that wrote nothing."""
+    return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in events.event_columns()))
+
+
 def table_rows(sink: TableSink, table: str = EVENT_TABLE) -> DataFrame:
     return sink.read(table).drop(LOAD_SLICE)
 
@@ -70,8 +75,7 @@ def event_slice_to_wide_table(spark: SparkSession, tables_dir: str, slice_time:
     records = capture.slice_rows(common.web_capture(spark, tables_dir), slice_time, depth)
     run_event_slice(spark, records, slice_time, depth, sink, f"{root}/work", ledger=Ledger(spark, f"{root}/ledger"))
     if not sink.exists(EVENT_TABLE):
-        cols = ", ".join(f"`{c}` string" for c in events.event_columns())
-        return spark.createDataFrame([], cols)
+        return empty_event_rows(spark)
     return table_rows(sink)
 
 
@@ -126,4 +130,6 @@ def event_slice_resume(spark: SparkSession, tables_dir: str, slice_time: str, de
     run_event_slice(spark, records, slice_time, depth, sink, f"{root}/work", ledger=Ledger(spark, f"{root}/ledger"),
                     before_commit=before_commit)
     sid = slice_id(slice_time, depth)
+    if not sink.exists(EVENT_TABLE):
+        return empty_event_rows(spark)
     return sink.read(EVENT_TABLE).where(F.col(LOAD_SLICE) == sid).drop(LOAD_SLICE)

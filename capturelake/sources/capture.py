@@ -56,7 +56,10 @@ def scan_avro(spark: SparkSession, root: str, pattern: str | None = None) -> Dat
         df = reader.option("recursiveFileLookup", "true").load(root)
     else:
         df = reader.load(f"{root}/{pattern}")
-    rel = F.regexp_extract(F.col("_metadata.file_path"), r"^.*?/(\d+/\d{4}/\d{2}/\d{2}/\d{2}/.*)$", 1)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(root)
+    qualified = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(jpath).toUri().getPath()
+    # The file path column is a URI; keep what follows the root's path.
+    rel = F.substring_index(F.col("_metadata.file_path"), qualified.rstrip("/") + "/", -1)
     return df.select(rel.alias("capture_file"), *CAPTURE_COLUMNS[1:])
 
 
