@@ -57,7 +57,7 @@ DISCOVER_SQL = """
 SELECT json_extract_string(b, '$.message.data.schema_table') AS schema_table,
        json_extract_string(b, '$.message.headers.operation') AS operation,
        count(*) AS messages
-FROM (SELECT CAST(Body AS VARCHAR) AS b FROM cdc_capture
+FROM (SELECT decode(Body) AS b FROM cdc_capture
       WHERE Body IS NOT NULL AND octet_length(Body) > 0)
 WHERE json_valid(b) AND json_type(b) = 'OBJECT' AND NOT starts_with(b, chr(65279))
   AND json_extract_string(b, '$.message.data.schema_table') IS NOT NULL
