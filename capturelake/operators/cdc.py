@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capturelake.functions.jsonvalues import MISSING_MARKER, image_value, map_has, map_value
-from capturelake.operators.decode import CORRUPT, STRICT_JSON, body_status
+from capturelake.operators.decode import CORRUPT, STRICT_JSON, body_status, parsed_once
 from capturelake.operators.small import broadcast_if_small
 
 HEADER_FIELDS = ("operation", "changeSequence", "timestamp", "streamPosition", "transactionId")
@@ -56,7 +56,7 @@ def parse_envelope(capture: DataFrame, keep_body: bool = False) -> DataFrame:
     """
     text = F.col("Body").cast("string")
     staged = capture.select(*CAPTURE_FIELDS, "Body", text.alias("body_text"),
-                            F.from_json(text, ENVELOPE_SCHEMA, STRICT_JSON).alias("env"))
+                            parsed_once(F.from_json(text, ENVELOPE_SCHEMA, STRICT_JSON), "env"))
     data = F.col("env.message.data")
     before = F.col("env.message.beforeData")
     heads = [F.col(f"env.message.headers.{h}").alias("msg_timestamp" if h == "timestamp" else h)
@@ -112,7 +112,7 @@ def with_change_flags(routed: DataFrame) -> DataFrame:
     bd = F.col("business_date")
     tracked = (op == "UPDATE") & bd.isNotNull()
     before = F.when(tracked & F.col("has_before_data"), F.from_json(F.col("before_text"), IMAGE))
-    df = routed.withColumn("before", before)
+    df = routed.select("*", parsed_once(before, "before"))
     data_has = F.coalesce(map_has(F.col("data"), bd), F.lit(False))
     before_has = F.coalesce(map_has(F.col("before"), bd), F.lit(False))
     reason = (F.when(~tracked, F.lit(None))

@@ -57,3 +57,12 @@ def with_body_status(df: DataFrame) -> DataFrame:
     """Add ``body_status`` to capture records without extracting any field."""
     text = F.col("Body").cast("string")
     return df.withColumn("body_status", body_status(F.col("Body"), text, F.from_json(text, _PROBE, STRICT_JSON)))
+
+
+def parsed_once(parsed: Column, name: str) -> Column:
+    """The parse as the single output of a generator, so every later use reads one result.
+
+    Filters on a plain projection of ``from_json`` are pushed below it with the parse copied into
+    each predicate; a generator's output cannot be pushed through, so each body is parsed once.
+    """
+    return F.inline(F.array(F.struct(parsed.alias(name))))

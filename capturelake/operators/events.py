@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from capturelake.functions import jsonvalues as jv
 from capturelake.functions.names import clean_names
 from capturelake.functions.paths import iso_time
-from capturelake.operators.decode import CORRUPT, STRICT_JSON, body_status
+from capturelake.operators.decode import CORRUPT, STRICT_JSON, body_status, parsed_once
 
 # The clickstream keys kept as columns of the event table, as the tag feed names them; the list
 # has 48 entries and names event_name twice, which yields one column.
@@ -57,7 +57,7 @@ def parse_events(capture: DataFrame, keys: tuple[str, ...] = EVENT_KEYS) -> Data
     """Capture records with ``body`` text, ``body_status`` and the parsed key struct ``ev``."""
     text = F.col("Body").cast("string")
     staged = capture.select(*CAPTURE_FIELDS, "Body", text.alias("body_text"),
-                            F.from_json(text, event_schema(keys), STRICT_JSON).alias("ev"))
+                            parsed_once(F.from_json(text, event_schema(keys), STRICT_JSON), "ev"))
     return staged.select(*CAPTURE_FIELDS, F.col("body_text").alias("body"),
                          body_status(F.col("Body"), F.col("body_text"), F.col("ev")).alias("body_status"),
                          "ev")
