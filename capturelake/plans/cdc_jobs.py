@@ -18,6 +18,7 @@ in one pass: every target keeps the rows of hours at or after its last refresh h
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -70,12 +71,13 @@ def run_cdc_slice(spark: SparkSession, records: DataFrame, catalog_df: DataFrame
     warnings = catalog.check_catalog(catalog_df)
     feeds = {f.feed_pos: f for f in catalog.load_feeds(catalog_df)}
     env, flagged, rows = expand_archive(records, catalog_df)
-    stage = f"{work}/staged/{sid}"
+    run_tag = f"{sid}-{uuid.uuid4().hex[:8]}"
+    stage = f"{work}/staged/{run_tag}"
     (rows.withColumn(LOAD_SLICE, F.lit(sid)).write.mode("overwrite").partitionBy("feed_pos").parquet(stage))
     bad_bodies = cdc.quarantine_bodies(env).withColumn("load_slice", F.lit(sid))
     bad_rows = cdc.quarantine_rows(flagged).withColumn("load_slice", F.lit(sid))
-    bad_bodies.write.mode("overwrite").parquet(f"{work}/quarantine/{sid}/bodies")
-    bad_rows.write.mode("overwrite").parquet(f"{work}/quarantine/{sid}/rows")
+    bad_bodies.write.mode("overwrite").parquet(f"{work}/quarantine/{run_tag}/bodies")
+    bad_rows.write.mode("overwrite").parquet(f"{work}/quarantine/{run_tag}/rows")
     staged = spark.read.parquet(stage)
     per_feed = {r["feed_pos"]: r for r in staged.groupBy("feed_pos").agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("isDeleted") == "true", 1)).alias("deleted")).collect()}
@@ -105,8 +107,8 @@ def run_cdc_slice(spark: SparkSession, records: DataFrame, catalog_df: DataFrame
             ledger.mark_done(sid, feed.target_table)
         if on_target_written is not None:
             on_target_written(feed.target_table)
-    quarantined = spark.read.parquet(f"{work}/quarantine/{sid}/bodies").count() + \
-        spark.read.parquet(f"{work}/quarantine/{sid}/rows").count()
+    quarantined = spark.read.parquet(f"{work}/quarantine/{run_tag}/bodies").count() + \
+        spark.read.parquet(f"{work}/quarantine/{run_tag}/rows").count()
     return SliceRun(spark.createDataFrame(report, REPORT_SCHEMA), skipped, warnings, quarantined)
 
 

@@ -10,6 +10,7 @@ once; finished slices are recorded and skipped.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,7 @@ def run_event_slice(spark: SparkSession, records: DataFrame, slice_time: str, de
         return {"slice": sid, "skipped": "empty"}
     parsed = events.parse_events(records, keys)
     events.quarantine(parsed).withColumn(LOAD_SLICE, F.lit(sid)).write.mode("overwrite") \
-        .parquet(f"{work}/quarantine/{sid}")
+        .parquet(f"{work}/quarantine/{sid}-{uuid.uuid4().hex[:8]}")
     rows = events.wide_rows(parsed, keys, marker).withColumn(LOAD_SLICE, F.lit(sid))
     if before_commit is not None:
         rows = before_commit(rows)
