@@ -1,12 +1,12 @@
-"""Connected components of an edge list, as iterated joins.
-
-Every node starts labelled with the smallest id among itself and its neighbours. Each round
-propagates the smallest label across every edge and then jumps each label to its own label
-(``label(label(n))``), which roughly halves the remaining distance to the component's smallest
-node; rounds stop when no label changes. Labels always name a node of the same component, so at
-the fixed point every node carries the smallest node id of its component. Each round's labels are
-checkpointed to the session's checkpoint folder so lineage stays short and a lost executor
-recomputes one round, not all of them.
+"""Connected components of an edge list, as alternating star joins.
+
+Each round first points every node's larger neighbours at the smallest node it can see (itself
+included), then points every node's smaller neighbours, and the node, at the smallest of them. The
+edge list turns into stars around the smallest node of each component in a number of rounds that
+grows with the logarithm of the longest chain; rounds end only when an edge list no longer changes.
+Minima are taken with map-side partial aggregates and come back by a join, so a node with very many
+neighbours is never gathered in one task. Each round's edges are written to the session's
+checkpoint folder: lineage stays short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -17,29 +17,39 @@ from pyspark.sql import functions as F
 from capturelake.session import checkpoint_root
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``node`` and ``component`` (smallest node id of its component) for every node of ``edges``.
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+    least = both.groupBy("hi").agg(F.min("lo").alias("m")).select("hi", F.least("hi", "m").alias("m"))
+    return both.join(least, "hi").where("lo > hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("hi").agg(F.min("lo").alias("m"))
+    return (links.join(least, "hi").where("lo <> m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+            .unionByName(least.select("hi", F.col("m").alias("lo"))))
+
+
+def _state(links: DataFrame) -> tuple:
+    """Number of edges and a sum over their hashes: equal for equal edge lists."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(20,0)"))).first())
+
+
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (smallest node of its component) for every node of ``edges``.
 
-    ``edges`` has string columns ``src`` and ``dst``; direction is ignored.
+    ``edges`` has columns ``src`` and ``dst`` of one orderable type; direction, repeats and loops
+    do not matter, and edges with a null end are ignored. No edges give no rows.
     """
     checkpoint_root(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    first = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("m"))
-    labels = nodes.join(first, "node", "left").select(
-        "node", F.least(F.col("node"), F.coalesce("m", "node")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        nbr = both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst") \
-            .groupBy(F.col("src").alias("node")).agg(F.min("nl").alias("nl"))
-        prop = labels.join(nbr, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        ptr = prop.select(F.col("node").alias("label"), F.col("label").alias("ll"))
-        jumped = prop.join(ptr, "label", "left").select(
-            "node", F.least("label", F.coalesce("ll", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    known = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    pairs = known.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct().checkpoint()
+    links = pairs.where("hi <> lo")
+    state = _state(links)
+    while True:
+        links = _small_star(_large_star(links).distinct()).distinct().checkpoint()
+        before, state = state, _state(links)
+        if state == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    nodes = pairs.select(F.col("hi").alias("node")).unionByName(pairs.select(F.col("lo").alias("node"))).distinct()
+    return nodes.join(links.withColumnRenamed("hi", "node"), "node", "left").select(
+        "node", F.coalesce("lo", "node").alias("component"))
