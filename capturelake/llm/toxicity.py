@@ -3,16 +3,13 @@
 Landmarks are beginnings of words that stand in many toxic and few clean documents of a labelled
 sample. A word's kernel value with a landmark sums over the subsequences of letters they share, with
 a discount for every letter in between, so insults with inserted or changed letters and unseen
-endings still match. A sentence is described by its best value for each landmark; the landmarks' own
-kernel matrix turns these values into coordinates (Nystroem), in which a linear support vector
-machine is trained on the most suspicious sentence of each labelled document. A document scores as
-its worst sentence.
+endings still match. The kernel of a text with a landmark adds up those of the words in all its
+sentences; the landmarks' own kernel matrix turns these values into coordinates (Nystroem), in which
+a linear support vector machine is trained on the labelled texts.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +22,13 @@ LANDMARKS = 64
 STEM_LETTERS = range(4, 9)
 #: Letters per shared subsequence, and the discount of each letter in its span.
 ORDER, DECAY = 4, 0.5
+#: Marks where a word begins, for landmarks are beginnings of words.
+START = "^"
 #: Kernel values below this share of a full match count as none.
 FLOOR = 0.4
 WIDTH = 24
-SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
+#: Further matches of a landmark in one text add nothing.
+ENOUGH = 4.0
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -75,20 +75,19 @@ def letter_pairs(letters, gaps=(1, 2)):
 
 
 class Landmarks:
-    """Kernel values of words and sentences with a fixed list of landmarks."""
+    """Kernel values of words and texts with a fixed list of landmarks."""
 
     def __init__(self, stems: list[str]):
-        self.stems = stems
-        letters = letters_of(stems)
+        self.stems = [START + s for s in stems]
+        letters = letters_of(self.stems)
         self.pairs = letter_pairs(letters, (1,))
-        self.full = [float(subsequence_kernel(letters[i:i + 1], s)[0]) for i, s in enumerate(stems)]
+        self.full = [float(subsequence_kernel(letters[i:i + 1], s)[0]) for i, s in enumerate(self.stems)]
 
     def suspicious(self, words: set[str]) -> dict:
         """Kernel values, as shares of a full match, of those words that reach the floor for a landmark."""
         import numpy as np
 
-        windows = [(w, w[i:i + WIDTH]) for w in words for i in range(0, max(1, len(w) - WIDTH // 2), WIDTH // 2)] \
-            if any(len(w) > WIDTH for w in words) else [(w, w) for w in words]
+        windows = [(w, (START + w)[i:i + WIDTH]) for w in words for i in range(0, max(1, len(w) - WIDTH // 2), WIDTH // 2)]
         found: dict = {}
         for begin in range(0, len(windows), 100_000):
             part = windows[begin:begin + 100_000]
@@ -103,21 +102,17 @@ class Landmarks:
                         row[n] = max(row[n], value)
         return found
 
-    def sentences(self, texts: list[str | None]):
-        """For each text the values of its sentences with a suspicious word, as a matrix."""
+    def values(self, texts: list[str | None]):
+        """A row per text: its words' values for each landmark, added up to at most ``ENOUGH``."""
         import numpy as np
 
-        lower = [(t or "").lower() for t in texts]
-        words = [frozenset(t.split()) for t in lower]
+        words = [(t or "").lower().split() for t in texts]
         known = self.suspicious(set().union(*words))
-        for text, own in zip(lower, words):
-            rows = []
-            if not own.isdisjoint(known):
-                for sentence in SENTENCE_END.split(text):
-                    values = [known[w] for w in sentence.split() if w in known]
-                    if values:
-                        rows.append(np.max(values, axis=0))
-            yield np.array(rows, np.float32).reshape(-1, len(self.stems))
+        out = np.zeros((len(texts), len(self.stems)), np.float32)
+        for row, own in zip(out, words):
+            for w in filter(known.__contains__, own):
+                row += known[w]
+        return np.minimum(out, ENOUGH)
 
     def coordinates(self):
         """Matrix that turns kernel values into Nystroem coordinates."""
@@ -155,7 +150,7 @@ def choose_landmarks(sample: DataFrame, count: int = LANDMARKS) -> list[str]:
     share = F.col("bad") / sizes[1]
     best = (each.select("toxic", F.explode("stems").alias("stem")).groupBy("stem")
             .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("clean"))
-            .where((F.col("bad") >= max(3, sizes[1] // 100)) & (F.col("clean") / sizes[0] <= 0.1 * share))
+            .where((F.col("bad") >= max(3, sizes[1] // 100)) & (F.col("clean") / sizes[0] <= 0.25 * share))
             .orderBy(F.desc(share - F.col("clean") / sizes[0]), F.desc(F.length("stem")), "stem").limit(50 * count))
     chosen: list[str] = []
     for row in best.collect():
@@ -197,9 +192,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[float], flo
 
         landmarks = Landmarks(stems)
         for batch in batches:
-            worst = [m[m.sum(axis=1).argmax()] if len(m) else np.zeros(len(stems)) for m in landmarks.sentences(batch.column(0).to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array([w.tolist() for w in worst], pa.list_(pa.float64())), batch.column(1)],
-                                             names=["values", "toxic"])
+            yield pa.RecordBatch.from_arrays([pa.array(landmarks.values(batch.column(0).to_pylist()).tolist(), pa.list_(pa.float64())),
+                                              batch.column(1)], names=["values", "toxic"])
 
     # A bounded sample of short rows.
     rows = sample.select("text", F.col("toxic").cast("int")).mapInArrow(described, "values array<double>, toxic int").collect()
@@ -222,8 +216,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         landmarks = Landmarks(stems) if stems else None
         for batch in batches:
             texts = batch.column(2).to_pylist()
-            sentences = landmarks.sentences(texts) if landmarks else [np.zeros((0, 0))] * len(texts)
-            margins = np.array([max(intercept, float((m @ np.array(weights)).max()) + intercept) if len(m) else intercept for m in sentences])
+            margins = (landmarks.values(texts) @ np.array(weights) if landmarks else np.zeros(len(texts))) + intercept
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(1 / (1 + np.exp(-3 * margins)), pa.float64())],
                                              names=["doc_id", "held_out", "score"])
 
