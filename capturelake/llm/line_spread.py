@@ -1,10 +1,9 @@
 """Removing cross-site boilerplate lines by the spread of each line over sites.
 
-Every line hash gets two HyperLogLog sketches, of the sites and of the documents' other content,
-merged by ordinary partial aggregation. Lines whose estimated number of sites is clearly over the
+Every line hash gets a HyperLogLog sketch of its sites, merged by ordinary partial aggregation. Lines whose estimated number of sites is clearly over the
 limit are boilerplate; lines near it are counted exactly. Copies of one document carry all its lines
-from site to site, so a line must also stand among unlike contents, which the smallest line hash of
-each document tells apart. All steps are DataFrame functions.
+from site to site, so a line must also stand among unlike contents, which the smallest and the
+largest hash of each document's other lines tell apart. All steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capturelake.llm.rows import keyed, read_table, row_key, saved
+from capturelake.llm.rows import keyed, lines_beside, read_table, row_key, saved, unlike_share
 
 MIN_SITES = 8
 #: Shorter lines are ordinary short sentences or list marks.
@@ -31,18 +30,17 @@ def line_hash(line: Column) -> Column:
 def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Hashes ``line`` found on at least ``min_sites`` sites in unlike documents.
 
-    ``lines`` has one row per document and distinct line: ``line``, ``site`` and ``alike``, a value
-    that copies of a document share.
+    ``lines`` has one row per document and distinct line: ``line``, ``site``, and ``least`` and ``most``,
+    the outermost hashes of the document's other lines.
     """
-    sketched = lines.groupBy("line").agg(
-        F.count("*").alias("documents"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LG_BUCKETS))).alias("sites"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("alike", F.lit(SKETCH_LG_BUCKETS))).alias("unlike"))
-    wide = saved(sketched.where((F.col("sites") >= min_sites * (1 - NEAR)) & (2 * F.col("unlike") > F.col("documents")))
+    sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LG_BUCKETS)))
+    wide = saved(lines.groupBy("line").agg(sites.alias("sites")).where(F.col("sites") >= min_sites * (1 - NEAR))
                  .select("line", (F.col("sites") > min_sites * (1 + NEAR)).alias("clear")))
-    exact = lines.join(wide.where("not clear").select("line"), "line").groupBy("line", "site").agg(F.count("*")) \
+    again = lines.join(wide, "line")
+    exact = again.where("not clear").groupBy("line", "site").agg(F.count("*")) \
         .groupBy("line").agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites)
-    return wide.where("clear").select("line").unionByName(exact.select("line"))
+    spread = wide.where("clear").select("line").unionByName(exact.select("line"))
+    return again.groupBy("line").agg(unlike_share().alias("unlike")).where("unlike > 0.5").join(spread, "line").select("line")
 
 
 def without_spread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
@@ -54,7 +52,7 @@ def without_spread_lines(docs: DataFrame, site: str = "source", min_sites: int =
     hashes = F.array_distinct(F.filter(F.transform(F.split("text", "\n", -1), line_hash), lambda h: h.isNotNull()))
     lines = saved(docs.select(row_key(site).alias("key"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
                               hashes.alias("hashes"))
-                  .select("key", "site", F.array_min("hashes").alias("alike"), F.explode("hashes").alias("line")))
+                  .select("key", "site", F.inline(lines_beside(F.col("hashes")))))
     found = lines.join(spread_lines(lines, min_sites), "line").groupBy("key").agg(F.collect_set("line").alias("boilerplate"))
     parts = F.split("row.text", "\n", -1)
     stay = F.filter(parts, lambda line: ~F.coalesce(F.array_contains("boilerplate", line_hash(line)), F.lit(False)))

@@ -17,6 +17,7 @@ import os
 from array import array
 from functools import lru_cache
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -331,8 +332,6 @@ def sampled_segmentations(docs: DataFrame, model_path: str, samples: int = SAMPL
 
 def decoded(samples: DataFrame, model_path: str) -> DataFrame:
     """The ``text`` that the ``ids`` of each row stand for, beside its other columns."""
-    import pandas as pd
-
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
         model = load_lattice(model_path).model

@@ -5,7 +5,7 @@ hold a line are counted. A line above the limit is boilerplate and is removed; a
 most of its words that way is depleted and is rejected, as are documents that fail the plain rules
 on length and repetition. Copies of one document would push all its lines over the limit although
 they are no boilerplate, so a line must also stand in documents that are otherwise unlike: these are
-told apart by the smallest line hash of each document.
+told apart by the smallest and the largest hash of their other lines.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capturelake.llm.rows import keyed, read_table, row_key, saved
+from capturelake.llm.rows import keyed, lines_beside, read_table, row_key, saved, unlike_share
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -80,11 +80,11 @@ def document_measures(docs: DataFrame, host: str = "source") -> DataFrame:
 
 def boilerplate_lines(measured: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_HOST) -> DataFrame:
     """``host`` and ``line`` hash of lines in more than ``max_documents`` otherwise unlike documents of a host."""
-    seen = measured.select("host", F.array_min("lines").alias("alike"), F.explode(F.array_distinct("lines")).alias("line"))
-    return (seen.where("line is not null").groupBy("host", "line", "alike").agg(F.count("*").alias("n"))
-            .groupBy("host", "line").agg(F.sum("n").alias("documents"), F.count("*").alias("unlike"))
-            .where((F.col("documents") > max_documents) & (2 * F.col("unlike") > F.col("documents")))
-            .select("host", "line"))
+    own = F.array_distinct(F.filter("lines", lambda h: h.isNotNull()))
+    seen = measured.select("host", F.inline(lines_beside(own)))
+    frequent = seen.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("host", "line")
+    return seen.join(frequent, ["host", "line"]).groupBy("host", "line").agg(unlike_share().alias("unlike")) \
+        .where("unlike > 0.5").select("host", "line")
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS_PER_HOST) -> DataFrame:

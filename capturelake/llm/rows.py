@@ -21,6 +21,24 @@ def row_key(*more: str) -> Column:
     return F.concat_ws("-", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text", *more)))
 
 
+def lines_beside(lines: Column) -> Column:
+    """For each value of an array of distinct line hashes, ``line`` with the ``least`` and ``most`` of the others.
+
+    Copies of a document give their common lines the same company; documents that share no more than
+    a line or two differ in at least one of the two.
+    """
+    ordered = F.array_sort(lines)
+    last = F.size(ordered) - 1
+    return F.transform(ordered, lambda h, i: F.struct(
+        h.alias("line"), F.get(ordered, F.when(i == 0, 1).otherwise(0)).alias("least"),
+        F.when(last > 0, F.get(ordered, F.when(i == last, last - 1).otherwise(last))).alias("most")))
+
+
+def unlike_share() -> Column:
+    """Estimated share of a line's documents that are otherwise unlike, as an aggregate over :func:`lines_beside`."""
+    return F.greatest(F.approx_count_distinct("least"), F.approx_count_distinct("most")) / F.count("*")
+
+
 def keyed(docs: DataFrame, *more: str) -> DataFrame:
     """The whole row as struct ``row`` with its ``key``: no other column name can clash."""
     return docs.select(row_key(*more).alias("key"), F.struct("*").alias("row"))

@@ -63,10 +63,15 @@ def top_vectors(queries: DataFrame, candidates: DataFrame, top: int = TOP) -> Da
     """
     query_blocks = queries.count() // QUERY_BLOCK + 1
     candidate_blocks = candidates.count() // CANDIDATE_BLOCK + 1
-    blocks = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    own_block = lambda n: F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
-    asked = queries.withColumn("q", own_block(query_blocks)).withColumn("c", blocks(candidate_blocks))
-    there = candidates.withColumn("c", own_block(candidate_blocks)).withColumn("q", blocks(query_blocks))
+
+    def own(blocks: int):
+        return F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")
+
+    def every(blocks: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    asked = queries.withColumn("q", own(query_blocks)).withColumn("c", every(candidate_blocks))
+    there = candidates.withColumn("c", own(candidate_blocks)).withColumn("q", every(query_blocks))
     found = asked.groupBy("q", "c").cogroup(there.groupBy("q", "c")).applyInPandas(
         lambda a, b: best_of_block(a, b, top), "query_id long, query_row long, vec_id long, score long")
     order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
@@ -75,6 +80,9 @@ def top_vectors(queries: DataFrame, candidates: DataFrame, top: int = TOP) -> Da
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five best partners of every fiftieth vector of ``embeddings`` among all other vectors."""
-    vectors = whole_vectors(read_table(spark, tables_dir, "embeddings")).withColumn("row", F.xxhash64("vec_id", "terms"))
+    """The five best partners of every fiftieth vector of ``embeddings`` among all other vectors.
+
+    Rows equal in id and vector count as one.
+    """
+    vectors = whole_vectors(read_table(spark, tables_dir, "embeddings")).distinct().withColumn("row", F.xxhash64("vec_id", "terms"))
     return top_vectors(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
