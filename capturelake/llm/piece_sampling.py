@@ -261,14 +261,17 @@ def sample_group(lattice: Lattice, texts: list[str], seeds: list[int], samples:
             search.add(lattice, edges, mine, value, max(0, len(kept) - 1), barred)
         tasks = []
         for search in searches if turn + 1 < samples else []:
-            value, p, step = search.best()
-            if value == -math.inf:
+            open_edges: list[int] = []
+            while not open_edges:  # rounding can leave a set that has no path
+                value, p, step = search.best()
+                if value == -math.inf:
+                    break
+                edges, unit = search.paths[-p][0], search.units[-p]
+                search.left[-p][step] = -np.inf
+                barred = [*search.barred[-p].get(step, []), int(edges[step])]
+                open_edges = [e for e in lattice.edges_of(edges[step]) if e not in barred]
+            if not open_edges:
                 continue
-            p = -p
-            edges, unit = search.paths[p][0], search.units[p]
-            search.left[p][step] = -np.inf
-            barred = [*search.barred[p].get(step, []), int(edges[step])]
-            open_edges = [e for e in lattice.edges_of(edges[step]) if e not in barred]
             weights = np.cumsum(np.exp(lattice.log_chance[open_edges]))
             pick = float(uniform(np.uint64(search.seed ^ 104729), turn)) * weights[-1]
             edge = open_edges[min(int(np.searchsorted(weights, pick, "right")), len(open_edges) - 1)]

@@ -27,11 +27,13 @@ def lines_beside(lines: Column) -> Column:
     Copies of a document give their common lines the same company; documents that share no more than
     a line or two differ in at least one of the two.
     """
-    ordered = F.array_sort(lines)
-    last = F.size(ordered) - 1
-    return F.transform(ordered, lambda h, i: F.struct(
-        h.alias("line"), F.get(ordered, F.when(i == 0, 1).otherwise(0)).alias("least"),
-        F.when(last > 0, F.get(ordered, F.when(i == last, last - 1).otherwise(last))).alias("most")))
+    def beside(ordered: Column) -> Column:
+        last = F.size(ordered) - 1
+        return F.transform(ordered, lambda h, i: F.struct(
+            h.alias("line"), F.get(ordered, F.when(i == 0, 1).otherwise(0)).alias("least"),
+            F.when(last > 0, F.get(ordered, F.when(i == last, last - 1).otherwise(last))).alias("most")))
+
+    return F.transform(F.array(F.array_sort(lines)), beside)[0]  # sorts once, not once per line
 
 
 def unlike_share() -> Column:
