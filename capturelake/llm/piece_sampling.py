@@ -90,7 +90,8 @@ class Lattice(dict):
         self.sums = [1.0]  # over all ways from a state to the end of its unit; state 0 is that end
         self.settled = 1
         self.chance_to = np.empty(0)  # state + cumulated chance of its edges: sorted over all states
-        self.after, self.log_chance, self.emitted = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
+        self.owner, self.after, self.emitted = (np.empty(0, np.int64) for _ in range(3))
+        self.log_chance = np.empty(0)
         self.spelled: list[list[int]] = []  # ids of characters outside the vocabulary; emitted as -1, -2, ...
         self.fresh: tuple[array, array, array, array] = array("d"), array("q"), array("q"), array("q")
 
@@ -151,6 +152,7 @@ class Lattice(dict):
             within = np.clip(summed - np.repeat(np.r_[0.0, summed[ends[:-1]]], edges), 0.0, 1.0)
             within[ends] = 1.0
             self.chance_to = np.r_[self.chance_to, state + within]
+            self.owner = np.r_[self.owner, state]
             self.after = np.r_[self.after, after]
             self.log_chance = np.r_[self.log_chance, np.log(np.maximum(chance, 1e-300))]
             self.emitted = np.r_[self.emitted, emitted]
@@ -161,8 +163,7 @@ class Lattice(dict):
         """All edges that leave the same state as this one."""
         import numpy as np
 
-        state = math.ceil(self.chance_to[edge]) - 1
-        return range(int(np.searchsorted(self.chance_to, state, "right")), int(np.searchsorted(self.chance_to, state + 1, "right")))
+        return range(*np.searchsorted(self.owner, [self.owner[edge], self.owner[edge] + 1]).tolist())
 
     def walk(self, starts, seeds):
         """Random edges from each start to the end of its unit, flat, and the number of edges of each."""
@@ -285,7 +286,7 @@ def sample_group(lattice: Lattice, texts: list[str], seeds: list[int], samples:
         for edges, log_prob in search.paths:
             x = log_prob - bar
             inclusion = 0.0 if x > 3 else x if x < -30 else math.log(-math.expm1(-math.exp(x)))
-            rows.append((lattice.ids(edges), log_prob, inclusion))
+            rows.append((lattice.ids(edges), round(log_prob, 6), round(inclusion, 6)))
         out.append(rows)
     return out
 

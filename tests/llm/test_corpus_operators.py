@@ -133,7 +133,7 @@ def test_segmentations_are_distinct_and_decode(spark, sf001, odd_docs, no_docs):
         seen[r["doc_id"]].append(tuple(r["ids"]))
     assert set(seen) == set(texts) and all(len(set(s)) == len(s) for s in seen.values())
     again = piece_sampling.sampled_segmentations(docs.repartition(3), path, 3)
-    assert samples.exceptAll(again).count() == 0
+    assert samples.select("doc_id", "sample", "ids").exceptAll(again.select("doc_id", "sample", "ids")).count() == 0
     assert piece_sampling.sampled_segmentations(no_docs, path).count() == 0
 
 
