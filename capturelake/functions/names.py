@@ -6,22 +6,26 @@ not a letter or digit into ``_``. Case is kept and runs of ``_`` are not collaps
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _clean(key, replace: Callable, other: str):
+    """The rule, for any ``replace(text, pattern, by)``; ``other`` matches what is no letter or digit."""
+    for pattern, by in ((r"^ +| +(?![\s\S])", ""), ("^_", ""), (other, "_")):
+        key = replace(key, pattern, by)
+    return key
+
+
 def clean_name(key: str) -> str:
-    s = key.strip(" ")
-    if s.startswith("_"):
-        s = s[1:]
-    return "".join(ch if ch.isalnum() else "_" for ch in s)
+    return _clean(key, lambda text, pattern, by: re.sub(pattern, by, text), r"[\W_]")
 
 
 def clean_name_col(key: Column) -> Column:
-    """The same rule as a column expression (Unicode letters and digits are kept)."""
-    stripped = F.regexp_replace(key, r"^ +| +$", "")
-    no_underscore = F.regexp_replace(stripped, r"^_", "")
-    return F.regexp_replace(no_underscore, r"[^\p{L}\p{N}]", "_")
+    return _clean(key, F.regexp_replace, r"[^\p{L}\p{N}]")
 
 
 def clean_names(keys: list[str]) -> list[str]:

@@ -173,13 +173,3 @@ def quarantine_rows(flagged: DataFrame) -> DataFrame:
     return flagged.filter(F.col("bad")).select(
         "feed_pos", "targetSourceImageTable", *CAPTURE_FIELDS, "schema_table", "operation",
         "changeSequence", F.col("bad_reason").alias("reason"))
-
-
-def json_path_fields(capture: DataFrame) -> DataFrame:
-    """Table, operation and before image read by JSON path from the body text."""
-    body = F.col("Body").cast("string")
-    return capture.select(
-        "capture_file", "SequenceNumber",
-        F.get_json_object(body, "$.message.data.schema_table").alias("schema_table"),
-        F.get_json_object(body, "$.message.headers.operation").alias("operation"),
-        F.get_json_object(body, "$.message.beforeData").alias("before_data"))

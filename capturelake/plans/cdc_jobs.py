@@ -28,12 +28,14 @@ from pyspark.sql import functions as F
 from capturelake.functions import labels, paths
 from capturelake.operators import cdc
 from capturelake.plans import common
-from capturelake.session import ensure_utc, work_dir
+from capturelake.session import checkpoint_root, ensure_utc, work_dir
 from capturelake.sinks.ledger import Ledger
 from capturelake.sinks.tables import TableSink
 from capturelake.sources import capture, catalog
 
 LOAD_SLICE = "load_slice"
+#: Marks a slice whose targets are all written; such a slice is not touched again.
+WHOLE_SLICE = "whole slice"
 REPORT_SCHEMA = "target_table string, source_table string, write_mode string, rows_written bigint, deleted_rows bigint"
 
 
@@ -51,12 +53,13 @@ class SliceRun:
 
 
 def expand_archive(records: DataFrame, catalog_df: DataFrame):
-    """Parse, route and expand capture records.
+    """Parse, route and expand capture records; each body is parsed once, whatever is derived from it.
 
     Returns ``(envelope, flagged, rows)``: every record with its status, the routed messages with
     change flags, and the change-log rows of good messages (``values`` in column order).
     """
-    env = cdc.parse_envelope(records)
+    checkpoint_root(records.sparkSession)
+    env = cdc.parse_envelope(records).checkpoint()
     routes = catalog.routing_table(catalog_df)
     flagged = cdc.with_change_flags(cdc.route(cdc.data_messages(env), routes))
     return env, flagged, cdc.expand_changes(flagged)
@@ -69,16 +72,22 @@ def run_cdc_slice(spark: SparkSession, records: DataFrame, catalog_df: DataFrame
     ensure_utc(spark)
     sid = slice_id(slice_time, depth)
     warnings = catalog.check_catalog(catalog_df)
+    finished = f"{work}/reports/{sid}"
+    if ledger is not None and ledger.is_done(sid, WHOLE_SLICE):
+        return SliceRun(spark.read.schema(REPORT_SCHEMA).parquet(finished), {}, warnings)
+    if records.isEmpty():
+        return SliceRun(spark.createDataFrame([], REPORT_SCHEMA), {}, warnings)
     feeds = {f.feed_pos: f for f in catalog.load_feeds(catalog_df)}
     env, flagged, rows = expand_archive(records, catalog_df)
     run_tag = f"{sid}-{uuid.uuid4().hex[:8]}"
     stage = f"{work}/staged/{run_tag}"
-    (rows.withColumn(LOAD_SLICE, F.lit(sid)).write.mode("overwrite").partitionBy("feed_pos").parquet(stage))
+    rows = rows.withColumn(LOAD_SLICE, F.lit(sid))
+    rows.write.partitionBy("feed_pos").parquet(stage)
     bad_bodies = cdc.quarantine_bodies(env).withColumn("load_slice", F.lit(sid))
     bad_rows = cdc.quarantine_rows(flagged).withColumn("load_slice", F.lit(sid))
     bad_bodies.write.mode("overwrite").parquet(f"{work}/quarantine/{run_tag}/bodies")
     bad_rows.write.mode("overwrite").parquet(f"{work}/quarantine/{run_tag}/rows")
-    staged = spark.read.parquet(stage)
+    staged = spark.read.schema(rows.schema).parquet(stage)  # may hold no row
     per_feed = {r["feed_pos"]: r for r in staged.groupBy("feed_pos").agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("isDeleted") == "true", 1)).alias("deleted")).collect()}
     refresh = {r["feed_pos"] for r in flagged.where(F.col("operation") == "REFRESH")
@@ -107,9 +116,11 @@ def run_cdc_slice(spark: SparkSession, records: DataFrame, catalog_df: DataFrame
             ledger.mark_done(sid, feed.target_table)
         if on_target_written is not None:
             on_target_written(feed.target_table)
-    quarantined = spark.read.parquet(f"{work}/quarantine/{run_tag}/bodies").count() + \
-        spark.read.parquet(f"{work}/quarantine/{run_tag}/rows").count()
-    return SliceRun(spark.createDataFrame(report, REPORT_SCHEMA), skipped, warnings, quarantined)
+    done = spark.createDataFrame(report, REPORT_SCHEMA)
+    if ledger is not None:
+        done.write.mode("ignore").parquet(finished)
+        ledger.mark_done(sid, WHOLE_SLICE)
+    return SliceRun(done, skipped, warnings, bad_bodies.count() + bad_rows.count())
 
 
 def _session_parts(spark: SparkSession, purpose: str):
@@ -162,12 +173,14 @@ def backfill(spark: SparkSession, records: DataFrame, catalog_df: DataFrame, sin
     ensure_utc(spark)
     catalog.check_catalog(catalog_df)
     feeds = {f.feed_pos: f for f in catalog.load_feeds(catalog_df)}
-    _, _, rows, refresh = hourly_rows(spark, records, catalog_df)
+    env, flagged, rows, refresh = hourly_rows(spark, records, catalog_df)
+    cdc.quarantine_bodies(env).write.parquet(f"{work}/quarantine/bodies")
+    cdc.quarantine_rows(flagged).write.parquet(f"{work}/quarantine/rows")
     stage = f"{work}/backfill"
     final = _final_rows(rows, refresh).withColumn(LOAD_SLICE, F.concat(labels.label_compact(F.col("slice_start")).substr(1, 10), F.lit("_hour")))
     final.write.mode("overwrite").partitionBy("feed_pos").parquet(stage)
     written = rows.groupBy("feed_pos").agg(F.countDistinct("slice_start").alias("slices_written")).collect()
-    staged = spark.read.parquet(stage)
+    staged = spark.read.schema(final.schema).parquet(stage)
     present = {r["feed_pos"] for r in staged.select("feed_pos").distinct().collect()}
     for pos in sorted(r["feed_pos"] for r in written):
         feed = feeds[pos]

@@ -8,6 +8,7 @@ Unless a report says otherwise, a *change* is a data message counted once per
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,11 @@ from capturelake.functions.jsonvalues import MISSING_MARKER, decimal_amount, ima
 from capturelake.operators import cdc, sequences, state
 from capturelake.operators.small import broadcast_if_small
 from capturelake.plans import common
+from capturelake.session import work_dir
 from capturelake.sources import catalog
 
+log = logging.getLogger(__name__)
+
 MEMBER_FEED, POLICY_FEED, CLAIM_FEED, PAYMENT_FEED, PRODUCT_FEED = 0, 1, 2, 3, 4
 
 
@@ -34,7 +38,8 @@ def cdc_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cdc_data_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Data messages only; the count of what was set aside is observed on the same pass."""
+    """Data messages only; how many records were skipped, and why, goes to the log."""
+    log.info("skipped records: %s", {r["reason"]: r["count"] for r in skipped_messages(spark, tables_dir).collect()})
     return common.data_messages(spark, tables_dir).select(
         "capture_file", "SequenceNumber", "schema_table", "operation")
 
@@ -110,8 +115,14 @@ def flagged_feed_messages(spark: SparkSession, tables_dir: str, feed_pos: int):
 
 
 def cdc_feed_change_rows(spark: SparkSession, tables_dir: str, feed_pos: int = POLICY_FEED) -> DataFrame:
-    """One feed's change-log rows over the whole archive, repeats included, bad rows left out."""
+    """One feed's change-log rows over the whole archive, repeats included.
+
+    Bad rows are written with their capture fields to a quarantine folder of the run.
+    """
     flagged, feed = flagged_feed_messages(spark, tables_dir, feed_pos)
+    quarantine = work_dir(spark, "quarantine")
+    flagged = flagged.checkpoint()
+    cdc.quarantine_rows(flagged).write.parquet(quarantine)
     return cdc.feed_rows(cdc.expand_changes(flagged), feed.columns)
 
 
@@ -396,7 +407,7 @@ def reload_loads(reloads: DataFrame, gap_seconds: int = 600) -> DataFrame:
     nxt = sequences.lead_within(times.withColumn("_all", F.lit(1)), ["_all"], ["commit_time"],
                                 F.date_trunc("day", "commit_time"), ["commit_time"])
     starts = nxt.where(F.col("position") == 1).select(F.col("commit_time").alias("load_start")).unionByName(
-        nxt.where(F.col("next_commit_time").cast("long") - F.col("commit_time").cast("long") > gap_seconds)
+        nxt.where(F.unix_micros("next_commit_time") - F.unix_micros("commit_time") > gap_seconds * 1_000_000)
         .select(F.col("next_commit_time").alias("load_start")))
     w = Window.orderBy("load_start")
     return starts.select("load_start", F.row_number().over(w).alias("load_no"),

@@ -2,7 +2,7 @@
 
 A slice run skips all writes when the slice holds no record, sets aside bodies that are not JSON
 objects, refuses a key list whose cleaned names collide, and writes the flattened rows into the
-event table: created from the first slice written, later slices appended by column name. Each
+event table by column name; the table is created before the first slice is written. Each
 slice lands in its own ``load_slice`` partition and is written by overwriting that partition, so
 a restart after a stop, even one after some files were committed, leaves the slice's rows exactly
 once; finished slices are recorded and skipped.
@@ -20,12 +20,12 @@ from capturelake.functions import jsonvalues as jv
 from capturelake.operators import events
 from capturelake.plans import common
 from capturelake.plans.cdc_jobs import LOAD_SLICE, slice_id
-from capturelake.session import ensure_utc, work_dir
+from capturelake.session import checkpoint_root, ensure_utc, work_dir
 from capturelake.sinks.ledger import Ledger
 from capturelake.sinks.tables import TableSink
 from capturelake.sources import capture
 
-EVENT_TABLE = "source_image2.tealium_data"
+EVENT_TABLE = "web.page_events"
 
 
 def run_event_slice(spark: SparkSession, records: DataFrame, slice_time: str, depth: str, sink: TableSink,
@@ -46,10 +46,8 @@ def run_event_slice(spark: SparkSession, records: DataFrame, slice_time: str, de
     rows = events.wide_rows(parsed, keys, marker).withColumn(LOAD_SLICE, F.lit(sid))
     if before_commit is not None:
         rows = before_commit(rows)
-    if sink.exists(table):
-        sink.replace_partitions(rows.select(*sink.columns(table)), table)
-    else:
-        sink.create_or_append(rows, table, (LOAD_SLICE,))
+    sink.ensure(table, events.event_columns(keys), (LOAD_SLICE,))
+    sink.replace_partitions(rows.select(*sink.columns(table)), table)
     if ledger is not None:
         ledger.mark_done("events", sid)
     return {"slice": sid, "skipped": None}
@@ -103,7 +101,9 @@ def event_backfill_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = events.parse_events(common.web_capture(spark, tables_dir))
     day = F.to_date(F.try_to_timestamp(F.regexp_extract("capture_file", r"^[^/]+/([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1),
                                        F.lit("yyyy/MM/dd")))
-    parsed = parsed.withColumn("slice_day", day).where(F.col("slice_day").isNotNull())
+    checkpoint_root(spark)
+    parsed = parsed.withColumn("slice_day", day).where(F.col("slice_day").isNotNull()).checkpoint()  # parses each body once
+    events.quarantine(parsed).write.parquet(f"{root}/work/quarantine")
     objs = events.objects(parsed)
     names = events.event_columns()[:-1]
     keyed = objs.select(*[jv.default_value(events.key(k)).alias(n) for k, n in zip(events.listed_keys(), names)],

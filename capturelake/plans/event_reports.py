@@ -320,7 +320,7 @@ def event_identity_stitching(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.concat(F.lit("m:"), "member_id_hash").alias("dst")).distinct()
     comp = connected_components(spark, edges)
     nodes = comp.select("node", "component",
-                        F.when(F.col("node").startswith("v:"), F.substring("node", 3, 1 << 20)).alias("visitor_id"),
+                        F.when(F.col("node").startswith("v:"), F.expr("substring(node, 3)")).alias("visitor_id"),
                         F.col("node").startswith("m:").alias("is_member"))
     groups = nodes.groupBy("component").agg(
         F.min("visitor_id").alias("group_id"), F.count("visitor_id").alias("group_visitors"),

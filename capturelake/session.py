@@ -2,8 +2,7 @@
 
 Jobs that stage data, write tables or keep stream state need a folder every executor can reach.
 The cluster names it in ``spark.checkpoint.dir``; :func:`work_dir` makes a fresh sub-folder of it
-per run. Only when the setting is missing (a local test session) is a private folder created and
-registered as the checkpoint directory.
+per run. Only a session with a local master may lack the setting: it gets a private folder.
 """
 
 from __future__ import annotations
@@ -28,6 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="capturelake-")
         spark.conf.set(CHECKPOINT_KEY, root)
         spark.sparkContext.setCheckpointDir(root)

@@ -9,7 +9,8 @@ location root, optionally with a suffix on database names so that separate runs
 * ``replace_partitions``: ``INSERT OVERWRITE`` of only the partitions present in the data
   (dynamic mode). Loading a slice into its own partition this way is idempotent: running the
   slice again replaces its rows instead of adding them twice.
-* ``create_or_append``: create the table from the first data written, else append by name.
+* ``create_or_append``: create the table if it is missing, then append by name. The empty table is
+  registered before any file lands, so a stop during the first write never blocks a restart.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -28,6 +28,10 @@ def _q(name: str) -> str:
 
 @contextmanager
 def overwrite_mode(spark: SparkSession, mode: str):
+    """Overwrites by ``spark`` use ``mode`` meanwhile; pass the session of the frame that is written.
+
+    Frames of a stream's batches have a session of their own, which ignores settings of the sink's.
+    """
     old = spark.conf.get(OVERWRITE_MODE, "static")
     spark.conf.set(OVERWRITE_MODE, mode)
     try:
@@ -56,9 +60,13 @@ class TableSink:
 
     def ensure(self, name: str, columns: list[str], partition_columns: tuple[str, ...] = ()) -> str:
         """Create the table (all columns nullable strings) unless it exists; return its name."""
+        plain = [c for c in columns if c not in partition_columns]
+        return self._create(name, {c: "string" for c in [*plain, *partition_columns]}, partition_columns)
+
+    def _create(self, name: str, types: dict[str, str], partition_columns: tuple[str, ...]) -> str:
         q = self.qualified(name)
         self._ensure_database(q)
-        cols = ", ".join(f"`{c}` STRING" for c in list(columns) + list(partition_columns))
+        cols = ", ".join(f"`{c}` {t}" for c, t in types.items())
         part = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_columns)})" if partition_columns else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {_q(q)} ({cols}) USING parquet{part}")
         return q
@@ -78,35 +86,23 @@ class TableSink:
 
     def replace_table(self, df: DataFrame, name: str) -> None:
         self.check_layout(df, name)
-        with overwrite_mode(self.spark, "static"):
+        with overwrite_mode(df.sparkSession, "static"):
             df.write.insertInto(self.qualified(name), overwrite=True)
 
     def replace_partitions(self, df: DataFrame, name: str) -> None:
         self.check_layout(df, name)
-        with overwrite_mode(self.spark, "dynamic"):
+        with overwrite_mode(df.sparkSession, "dynamic"):
             df.write.insertInto(self.qualified(name), overwrite=True)
 
     def create_or_append(self, df: DataFrame, name: str, partition_columns: tuple[str, ...] = ()) -> None:
-        q = self.qualified(name)
-        self._ensure_database(q)
-        if self.spark.catalog.tableExists(q):
-            table_cols = self.spark.table(q).columns
-            if sorted(c.lower() for c in df.columns) != sorted(c.lower() for c in table_cols):
-                raise ValueError(f"columns {df.columns} do not match {q} columns {table_cols}")
-            df.select(*table_cols).write.insertInto(q, overwrite=False)
-        else:
-            w = df.write.format("parquet").mode("append")
-            if partition_columns:
-                w = w.partitionBy(*partition_columns)
-            w.saveAsTable(q)
+        if not self.exists(name):
+            types = dict(df.dtypes)
+            self._create(name, {c: types[c] for c in [*[c for c in df.columns if c not in partition_columns], *partition_columns]},
+                         partition_columns)
+        table_cols = self.columns(name)
+        if sorted(c.lower() for c in df.columns) != sorted(c.lower() for c in table_cols):
+            raise ValueError(f"columns {df.columns} do not match {self.qualified(name)} columns {table_cols}")
+        df.select(*table_cols).write.insertInto(self.qualified(name), overwrite=False)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
-
-
-def observed_counts(df: DataFrame, name: str):
-    """The frame with row and deletion counts observed while it is written (no extra pass)."""
-    from pyspark.sql import Observation
-    obs = Observation(name)
-    deleted = F.count(F.when(F.col("isDeleted") == "true", 1)) if "isDeleted" in df.columns else F.lit(0)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows"), deleted.alias("deleted")), obs

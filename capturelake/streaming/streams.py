@@ -76,10 +76,8 @@ def wide_table_stream(stream: DataFrame, sink: TableSink, table: str, quarantine
         parsed = events.parse_events(batch).persist()
         events.quarantine(parsed).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
         rows = events.wide_rows(parsed).withColumn(LOAD_SLICE, F.lit(f"batch_{batch_id:08d}"))
-        if sink.exists(table):
-            sink.replace_partitions(rows.select(*sink.columns(table)), table)
-        else:
-            sink.create_or_append(rows, table, (LOAD_SLICE,))
+        sink.ensure(table, events.event_columns(), (LOAD_SLICE,))
+        sink.replace_partitions(rows.select(*sink.columns(table)), table)
         parsed.unpersist()
     return stream.writeStream.foreachBatch(write)
 
@@ -216,24 +214,6 @@ def appended_writer(result: DataFrame, out_dir: str, mode: str = "append"):
     return result.writeStream.outputMode(mode).foreachBatch(write)
 
 
-def closed_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final sessions from the updates a session-window stream emitted.
-
-    A session's newest version wins; a session later merged into a longer one lies inside that
-    one and is dropped: ordered by start, it begins before the greatest end seen so far.
-    """
-    from capturelake.operators import sequences
-    raw = spark.read.parquet(out_dir)
-    newest = raw.groupBy("visitor_id", "session_start").agg(
-        F.max_by(F.struct("session_end", "records"), F.struct("batch", "session_end")).alias("v")) \
-        .select("visitor_id", "session_start", "v.session_end", "v.records")
-    ordered = newest.withColumn("_neg_end", -F.unix_micros("session_end"))
-    prior = sequences.max_before(ordered, ["visitor_id"], ["session_start", "_neg_end"],
-                                 F.date_trunc("day", "session_start"), "session_end")
-    return prior.where(F.col("max_before").isNull() | (F.col("max_before") <= F.col("session_start"))) \
-        .select("visitor_id", "session_start", "session_end", "records")
-
-
 def sessionize(intervals: DataFrame, gap_seconds: int) -> DataFrame:
     """Merge per-visitor intervals (``start``, ``last``, ``records``) closer than the gap.
 

@@ -1,5 +1,6 @@
 """Sinks and change-log jobs on real tables in a fresh folder, with made-up messages."""
 
+import pathlib
 import tempfile
 
 import pytest
@@ -86,3 +87,28 @@ def test_refresh_replaces_all_partitions(spark):
     assert sorted(r["a"] for r in sink.read("x.r").collect()) == ["1", "3"]
     sink.replace_table(spark.createDataFrame([("9", "p3")], "a string, p string"), "x.r")
     assert [r["a"] for r in sink.read("x.r").collect()] == ["9"]
+
+
+def test_empty_and_unrouted_slices_write_nothing(spark):
+    records, cat = _archive(spark)
+    root = tempfile.mkdtemp()
+    sink = TableSink(spark, f"{root}/w", "_e")
+    empty = cdc_jobs.run_cdc_slice(spark, records.limit(0), cat, "2024-01-01 03:00:00", "hour", sink, f"{root}/work")
+    other = capture_df(spark, capture_rows([change("NO.FEED", "INSERT", {"K": 1})], "2024/01/01/04"))
+    unrouted = cdc_jobs.run_cdc_slice(spark, other, cat, "2024-01-01 04:00:00", "hour", sink, f"{root}/work")
+    assert empty.report.count() == unrouted.report.count() == 0 and unrouted.skipped["unconfigured"] == 1
+    assert not sink.exists("ref.p_log") and not sink.exists("app.t_log")
+
+
+def test_finished_slice_is_not_touched_again(spark):
+    records, cat = _archive(spark)
+    root = tempfile.mkdtemp()
+    sink, ledger = TableSink(spark, f"{root}/w", "_f"), Ledger(spark, f"{root}/ledger")
+
+    def run():
+        return cdc_jobs.run_cdc_slice(spark, records, cat, "2024-01-01 00:00:00", "day", sink, f"{root}/work", ledger)
+
+    first = sorted(map(tuple, run().report.collect()))
+    files = sorted(str(p) for p in pathlib.Path(root).rglob("*"))
+    assert sorted(map(tuple, run().report.collect())) == first
+    assert sorted(str(p) for p in pathlib.Path(root).rglob("*")) == files
