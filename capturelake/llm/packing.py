@@ -38,15 +38,15 @@ def _byte_of_symbol() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def load_encoder(tokenizer_path: str):
-    """Encoder for a byte-level BPE ``tokenizer.json``; special strings in texts are ordinary text."""
+    """Encoder for a byte-level BPE ``tokenizer.json``; a special string in a text becomes its single id."""
     import tiktoken
 
     with open(tokenizer_path, encoding="utf-8") as f:
         spec = json.load(f)
-    special = {t["content"] for t in spec["added_tokens"]}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     symbol = _byte_of_symbol()
     ranks = {bytes(symbol[c] for c in piece): i for piece, i in spec["model"]["vocab"].items() if piece not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
@@ -66,7 +66,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUE
         for batch in batches:
             out = {name: [] for name in ("doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids)}
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.array([*encoder.encode_ordinary(text or ""), CLOSING_ID], dtype="<u4")
+                ids = np.array([*encoder.encode(text or "", allowed_special="all"), CLOSING_ID], dtype="<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     start = max(0, end - capacity)

@@ -15,7 +15,7 @@ TEXTS = [
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
     "files (the Software), to deal in the Software without restriction.",
     "same line here twice\nsame line here twice\n\n#*$%&|<> symbols\n" + BASE, "ünïcode 世界  double  spaces\r\ntabs\there " * 40,
-    "x" * 30_000, "1 " * 9_000,
+    "x" * 30_000, "1 " * 9_000, "One text ends.<|endoftext|> The next begins.",
 ]
 
 
