@@ -25,13 +25,13 @@ from capturelake.llm.rows import read_table, row_key
 
 SAMPLES = 2
 #: States kept for repeated words; the table starts afresh beyond it.
-MAX_STATES = 600_000
+MAX_STATES = 1_200_000
 #: Ends of units up to this length share their states.
 MEMO_CHARS = 24
 SCALE = 20.0
 PAIR_CODES = 2048
 #: Texts are sampled together up to about this many characters.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 2_000_000
 
 
 def uniform(seed, step):
@@ -63,12 +63,13 @@ class Lattice(dict):
         self.model = m = sentencepiece.SentencePieceProcessor(model_file=model_path)
         plain = [i for i in range(m.get_piece_size()) if not (m.is_control(i) or m.is_unknown(i) or m.is_byte(i) or m.is_unused(i))]
         # A factor per character changes no chance, and keeps sums over long units in range.
-        self.pieces = {p: (SCALE ** len(p) / (1.0 - m.get_score(i)), i) for i in plain for p in [m.id_to_piece(i)]}
-        self.openings = {p[:n] for p in self.pieces for n in range(1, len(p) + 1)}
-        self.longest = max(map(len, self.pieces))
+        pieces = {p: (SCALE ** len(p) / (1.0 - m.get_score(i)), i) for i in plain for p in [m.id_to_piece(i)]}
+        # Weight and id of each piece; None for strings with which a piece only begins.
+        self.pieces = {p[:n]: None for p in pieces for n in range(1, len(p))} | pieces
+        self.longest = max(map(len, pieces))
         self.crossed = np.zeros((PAIR_CODES, PAIR_CODES), bool)
         self.crossed[-1] = self.crossed[:, -1] = True
-        for p in self.pieces:
+        for p in pieces:
             codes = pair_codes(p)
             self.crossed[codes[:-1], codes[1:]] = True
         self.bytes = [m.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -96,7 +97,7 @@ class Lattice(dict):
         self.fresh: tuple[array, array, array, array] = array("d"), array("q"), array("q"), array("q")
 
     def __missing__(self, unit: str) -> int:
-        size, pieces, openings = len(unit), self.pieces, self.openings
+        size, found_in = len(unit), self.pieces.get
         weights, after, emitted, edges = self.fresh
         states, sums = [0] * (size + 1), [1.0] * (size + 1)
         for at in range(size - 1, -1, -1):
@@ -105,17 +106,17 @@ class Lattice(dict):
             if known is None:
                 total, before = 0.0, len(weights)
                 for end in range(at + 1, size + 1):
-                    part = unit[at:end]
-                    if part in pieces:
-                        weight, piece = pieces[part]
+                    found = found_in(unit[at:end], False)
+                    if found:
+                        weight, piece = found
                         weight *= sums[end]
                         total += weight
                         weights.append(weight)
                         after.append(states[end])
                         emitted.append(piece)
-                    elif part not in openings:
+                    elif found is False:
                         break
-                if unit[at] not in pieces:
+                if not found_in(unit[at]):
                     raw = [self.bytes[b] for b in unit[at].encode("utf-8", "replace")]
                     total += sums[at + 1]
                     weights.append(sums[at + 1])
