@@ -36,7 +36,7 @@ IMAGE = T.MapType(T.StringType(), T.StringType())
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("message", T.StructType([
         T.StructField("data", IMAGE),
-        T.StructField("beforeData", T.StringType()),
+        T.StructField("beforeData", IMAGE),
         T.StructField("headers", T.StructType([T.StructField(h, T.StringType()) for h in HEADER_FIELDS])),
     ])),
     T.StructField(CORRUPT, T.StringType()),
@@ -51,7 +51,7 @@ def parse_envelope(capture: DataFrame, keep_body: bool = False) -> DataFrame:
     """Every capture record with its body status and envelope fields (NULL where absent).
 
     Columns: capture fields, ``body_status``, ``data`` (image map), ``schema_table``,
-    ``before_text`` (raw JSON text of ``beforeData``), the five header fields (``timestamp`` as
+    ``before_image`` (image map; NULL unless ``beforeData`` is an object), the five header fields (``timestamp`` as
     ``msg_timestamp``) and ``has_before_data``.
     """
     text = F.col("Body").cast("string")
@@ -66,8 +66,8 @@ def parse_envelope(capture: DataFrame, keep_body: bool = False) -> DataFrame:
         *CAPTURE_FIELDS, *extra,
         body_status(F.col("Body"), F.col("body_text"), F.col("env")).alias("body_status"),
         data.alias("data"), map_value(data, "schema_table").alias("schema_table"),
-        before.alias("before_text"), *heads,
-        F.coalesce(before.rlike(r"^\s*\{"), F.lit(False)).alias("has_before_data"))
+        before.alias("before_image"), *heads,
+        before.isNotNull().alias("has_before_data"))
 
 
 def is_data_message() -> Column:
@@ -111,8 +111,7 @@ def with_change_flags(routed: DataFrame) -> DataFrame:
     op = F.col("operation")
     bd = F.col("business_date")
     tracked = (op == "UPDATE") & bd.isNotNull()
-    before = F.when(tracked & F.col("has_before_data"), F.from_json(F.col("before_text"), IMAGE))
-    df = routed.select("*", parsed_once(before, "before"))
+    df = routed.withColumn("before", F.when(tracked, F.col("before_image"))).drop("before_image")
     data_has = F.coalesce(map_has(F.col("data"), bd), F.lit(False))
     before_has = F.coalesce(map_has(F.col("before"), bd), F.lit(False))
     reason = (F.when(~tracked, F.lit(None))

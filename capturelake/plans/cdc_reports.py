@@ -144,9 +144,7 @@ def cdc_date_move(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Policy updates holding the business date in both images, and whether the date moved."""
     msgs, feed = common.feed_messages(spark, tables_dir, POLICY_FEED)
     bd = feed.business_date
-    before = F.from_json(F.col("before_text"), cdc.IMAGE)
-    upd = msgs.where((F.col("operation") == "UPDATE") & F.col("has_before_data")) \
-        .withColumn("before", before)
+    upd = msgs.where((F.col("operation") == "UPDATE") & F.col("has_before_data")).withColumnRenamed("before_image", "before")
     both = upd.where(F.array_contains(F.map_keys("data"), bd) & F.array_contains(F.map_keys("before"), bd))
     after_d = map_value(F.col("data"), bd)
     before_d = map_value(F.col("before"), bd)
@@ -307,8 +305,7 @@ def cdc_hot_keys(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFra
 
 def cdc_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data keys no feed column names, and configured columns no data image holds."""
-    routes = catalog.feed_table(common.feed_catalog(spark, tables_dir))
-    routed = cdc.route_by_source(common.changes(spark, tables_dir), routes)
+    routed = cdc.route(common.changes(spark, tables_dir), catalog.routing_table(common.feed_catalog(spark, tables_dir)))
     seen = routed.select("feed_pos", F.explode(F.array_distinct(F.map_keys("data"))).alias("column_name")) \
         .where(F.col("column_name") != "schema_table") \
         .groupBy("feed_pos", "column_name").agg(F.count(F.lit(1)).alias("images"))

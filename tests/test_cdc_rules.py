@@ -61,6 +61,17 @@ def test_update_date_rules(spark):
     assert {r["audit_msg_operation"] for r in rows if r["SequenceNumber"] == 2} == {"UPDATE"}
 
 
+def test_before_image_must_be_an_object(spark):
+    # Made-up bodies whose before image is text, a list, a number, null, missing or an empty object.
+    images = [json.dumps('{"K": 1, "D": "a"}'), "[1]", "7", "null", None, "{}"]
+    bodies = ['{"message": {"data": {"schema_table": "SALES.ORDERS", "K": 1, "D": "b"}, %s"headers": {"operation": "UPDATE"}}}'
+              % ("" if i is None else f'"beforeData": {i}, ') for i in images]
+    flagged, rows = rows_for(spark, bodies)
+    assert not rows
+    assert [r["bad_reason"] for r in flagged.orderBy("SequenceNumber").collect()] == [
+        *["before_image_not_object"] * 5, "before_image_lacks_business_date"]
+
+
 def test_projection_values(spark):
     body = json.dumps({"message": {"data": {"schema_table": "SALES.ORDERS", "K": "", "d": 1, "V": {"b": 1, "a": [1.5, True]}},
                                    "headers": {"operation": "INSERT", "changeSequence": "1"}}})
