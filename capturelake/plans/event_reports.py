@@ -90,7 +90,10 @@ def event_key_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_infer(spark: SparkSession, tables_dir: str, slice_time: str = "2024-01-01 10:00:00",
                depth: str = "hour") -> DataFrame:
-    """Column types one slice's flattened events would get from their JSON values."""
+    """Column types one slice's flattened events would get from their JSON values.
+
+    A column without any value, as in an empty slice, is a string.
+    """
     from capturelake.sources import capture
     p = events.objects(events.parse_events(capture.slice_rows(common.web_capture(spark, tables_dir), slice_time, depth)))
     keys = events.listed_keys()
@@ -101,7 +104,8 @@ def json_infer(spark: SparkSession, tables_dir: str, slice_time: str = "2024-01-
         return (F.when(jv.is_falsy(v), F.lit("string"))
                 .when(k == "STRING", F.lit("string")).when(k == "BOOLEAN", F.lit("boolean"))
                 .when(k.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("bigint"))
-                .when(k.startswith("DECIMAL(") & k.endswith(",0)"), F.lit("bigint"))
+                # Whole numbers of up to 18 digits are BIGINT, so a shorter whole decimal was written like 100.0.
+                .when(k.rlike(r"^DECIMAL\((?:19|[23][0-9]),0\)$"), F.lit("bigint"))
                 .when(k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT"), F.lit("double"))
                 .when(k.startswith("OBJECT"), F.lit("struct")).when(k.startswith("ARRAY"), F.lit("array"))
                 .otherwise(F.lit("string")))
@@ -112,9 +116,9 @@ def json_infer(spark: SparkSession, tables_dir: str, slice_time: str = "2024-01-
     inferred = (F.when(F.array_contains("kinds", "string") | (F.size("kinds") == 0), F.lit("string"))
                 .when(F.size("kinds") == 1, F.element_at("kinds", 1))
                 .when(numeric, F.lit("double")).otherwise(F.lit("string")))
-    out = kinds.select("column_name", inferred.alias("inferred_type"))
-    full = spark.createDataFrame([("fullmsg", "string")], "column_name string, inferred_type string")
-    return out.unionByName(full)
+    columns = spark.createDataFrame([(n,) for n in events.event_columns()], "column_name string")
+    return columns.join(kinds.select("column_name", inferred.alias("inferred_type")), "column_name", "left") \
+        .select("column_name", F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"))
 
 
 # ---------------------------------------------------------------- visitors and visits
