@@ -28,9 +28,9 @@ def record_size(text: str = "text") -> Column:
 
 
 def order_key(text: str = "text", doc_id: str = "doc_id") -> Column:
-    """Equal texts share the upper 40 bits; the lower 24 spread them by document id."""
+    """Equal texts (null: empty) share the upper 40 bits; the lower 24 spread them by document id."""
     low = F.lit(0xFFFFFF).cast("long")
-    return F.xxhash64(text).bitwiseAND(F.bitwise_not(low)).bitwiseOR(F.xxhash64(doc_id).bitwiseAND(low))
+    return F.xxhash64(F.coalesce(text, F.lit(""))).bitwiseAND(F.bitwise_not(low)).bitwiseOR(F.xxhash64(doc_id).bitwiseAND(low))
 
 
 def assign_shards(records: DataFrame, shards: int = SHARDS) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from capturelake.llm.rows import read_table
+from capturelake.llm.rows import read_table, saved
 
 TOP = 5
 SCALE = 256
@@ -82,7 +82,7 @@ def top_vectors(queries: DataFrame, candidates: DataFrame, top: int = TOP) -> Da
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best partners of every fiftieth vector of ``embeddings`` among all other vectors.
 
-    Rows equal in id and vector count as one.
+    Repeated rows are partners of each other, and each asks for itself.
     """
-    vectors = whole_vectors(read_table(spark, tables_dir, "embeddings")).distinct().withColumn("row", F.xxhash64("vec_id", "terms"))
+    vectors = saved(whole_vectors(read_table(spark, tables_dir, "embeddings")).withColumn("row", F.monotonically_increasing_id()))
     return top_vectors(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)

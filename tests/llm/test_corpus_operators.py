@@ -160,6 +160,14 @@ def test_nearest_vectors(spark):
     assert vector_search.top_vectors(rows.limit(0), rows).count() == 0
 
 
+def test_repeated_vectors_are_partners(spark, tmp_path):
+    rows = [(50, [1.0, 2.0])] * 2 + [(1, [0.5, 0.5]), (None, [3.0, 3.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = [tuple(r) for r in vector_search.nearest_vectors(spark, str(tmp_path)).orderBy("query_id", "rank").collect()]
+    each = [(50, 1, None, 9 * 65536), (50, 2, 50, 5 * 65536), (50, 3, 1, 3 * 32768)]
+    assert sorted(got, key=lambda r: r[1]) == [r for r in each for _ in range(2)]
+
+
 def test_toxic_words_with_unseen_endings(spark, odd_docs, no_docs):
     # Invented insult "grubnak" with changing endings and inserted characters.
     ends = ["", "s", "ish", "er", "ling", "ed"]
