@@ -3,10 +3,13 @@
 Two parsed forms are used:
 
 * a row image parsed as ``map<string,string>`` keeps every key with its value as JSON text
-  (strings unquoted, numbers as Jackson writes them, objects compact in body order, JSON null as
-  SQL NULL). Keys may repeat; the last occurrence wins, as in a JSON object decoder.
+  (strings unquoted, objects compact in body order, JSON null as SQL NULL). Keys may repeat; the
+  last occurrence wins, as in a JSON object decoder.
 * a clickstream field parsed as ``variant`` keeps the value's JSON type, so ``0`` and ``"0"`` stay
   apart. A JSON null is a variant null, which is not SQL NULL.
+
+JSON readers write numbers with a fraction or an exponent anew (``1.50`` as ``1.5``). The few bodies
+that hold such numbers are parsed with them marked and quoted, and the marks are taken off the values.
 """
 
 from __future__ import annotations
@@ -23,6 +26,38 @@ EVENT_MARKER = "NV"
 FALSY_JSON = ("null", '""', "0", "0.0", "-0.0", "false", "[]", "{}")
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+# A value that looks like a number with a fraction or an exponent; strings may match too.
+_DECIMAL_HINT = r'(?:"\s*:|[\[,])\s*-?[0-9]+[.eE]'
+# All text up to the next such number outside of strings, and the number.
+_DECIMAL = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\[\s\S])*+"|-?[0-9]++(?![0-9.eE]))*+)'
+            r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?+|[eE][+-]?[0-9]++))')
+# A private-use character before each number that is quoted for the parse.
+_MARK = "\ue000"
+
+
+def has_decimals(body: Column) -> Column:
+    """Whether a body may hold numbers whose text a parse would change."""
+    return F.coalesce(body.rlike(_DECIMAL_HINT) & ~body.contains(_MARK), F.lit(False))
+
+
+def decimals_marked(body: Column) -> Column:
+    return F.regexp_replace(body, _DECIMAL, f'$1"{_MARK}$2"')
+
+
+def decimals_restored(value: Column) -> Column:
+    """A parsed value with its marked numbers as they stood in the body."""
+    return F.regexp_replace(value, f'"?{_MARK}([0-9.eE+-]+)"?', "$1")
+
+
+def changed_by_variants(value: Column) -> Column:
+    """Whether a marked value is one whose text variants change: not zero, and no empty container."""
+    return value.rlike(rf"^(?:[\[{{]..|{_MARK}[^eE]*[1-9])")
+
+
+def json_path(body: Column, path: str) -> Column:
+    """Text at a JSON path: strings unquoted, objects compact, numbers as written; NULL when absent."""
+    return F.when(has_decimals(body), decimals_restored(F.get_json_object(decimals_marked(body), path))) \
+        .otherwise(F.get_json_object(body, path))
 
 
 def _key(key: Column | str) -> Column:
@@ -82,11 +117,6 @@ def is_falsy(v: Column) -> Column:
     return v.isNull() | F.to_json(v).isin(*FALSY_JSON)
 
 
-def default_value(v: Column, marker: str = EVENT_MARKER) -> Column:
-    """Clickstream value with the marker for missing or falsy values."""
-    return F.when(is_falsy(v), F.lit(marker)).otherwise(v.cast("string"))
-
-
 def decimal_amount(text: Column, precision: int = 18, scale: int = 2) -> Column:
     """Money text read as an exact decimal; NULL when it is not a number."""
     return F.trim(text).try_cast(f"decimal({precision},{scale})")

@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from capturelake.functions.jsonvalues import MISSING_MARKER, image_value, map_has, map_value
+from capturelake.functions.jsonvalues import (MISSING_MARKER, decimals_marked, decimals_restored, has_decimals, image_value,
+                                              map_has, map_value)
 from capturelake.operators.decode import CORRUPT, STRICT_JSON, body_status, parsed_once
 from capturelake.operators.small import broadcast_if_small
 
@@ -55,19 +56,28 @@ def parse_envelope(capture: DataFrame, keep_body: bool = False) -> DataFrame:
     ``msg_timestamp``) and ``has_before_data``.
     """
     text = F.col("Body").cast("string")
+    decimals = has_decimals(text)
+    readable = F.when(decimals, decimals_marked(text)).otherwise(text)
     staged = capture.select(*CAPTURE_FIELDS, "Body", text.alias("body_text"),
-                            parsed_once(F.from_json(text, ENVELOPE_SCHEMA, STRICT_JSON), "env"))
-    data = F.col("env.message.data")
-    before = F.col("env.message.beforeData")
-    heads = [F.col(f"env.message.headers.{h}").alias("msg_timestamp" if h == "timestamp" else h)
-             for h in HEADER_FIELDS]
+                            parsed_once(env=F.from_json(readable, ENVELOPE_SCHEMA, STRICT_JSON), decimals=decimals))
+
+    def image(name: str) -> Column:
+        found = F.col(f"env.message.{name}")
+        return F.when(F.col("decimals"), F.transform_values(found, lambda _, v: decimals_restored(v))).otherwise(found)
+
+    def head(name: str) -> Column:
+        found = F.col(f"env.message.headers.{name}")
+        return F.when(F.col("decimals"), decimals_restored(found)).otherwise(found)
+
+    data, before = image("data"), image("beforeData")
+    heads = [head(h).alias("msg_timestamp" if h == "timestamp" else h) for h in HEADER_FIELDS]
     extra = [F.col("body_text").alias("body")] if keep_body else []
     return staged.select(
         *CAPTURE_FIELDS, *extra,
         body_status(F.col("Body"), F.col("body_text"), F.col("env")).alias("body_status"),
-        data.alias("data"), map_value(data, "schema_table").alias("schema_table"),
+        data.alias("data"), map_value(F.col("env.message.data"), "schema_table").alias("schema_table"),
         before.alias("before_image"), *heads,
-        before.isNotNull().alias("has_before_data"))
+        F.col("env.message.beforeData").isNotNull().alias("has_before_data"))
 
 
 def is_data_message() -> Column:

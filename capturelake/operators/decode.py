@@ -28,6 +28,8 @@ STRICT_JSON = {
     "allowUnquotedFieldNames": "false",
     "allowBackslashEscapingAnyCharacter": "false",
 }
+# A schema that reads no field: parsing with it only tokenizes the body to check it.
+_PROBE = T.StructType([T.StructField("_probe", T.StringType()), T.StructField(CORRUPT, T.StringType())])
 
 
 def decode_body(df: DataFrame, keep: tuple[str, ...] = ("capture_file",)) -> DataFrame:
@@ -39,18 +41,19 @@ def decode_body(df: DataFrame, keep: tuple[str, ...] = ("capture_file",)) -> Dat
 def body_status(body_bytes: Column, body_text: Column, parsed: Column) -> Column:
     """Kind of body, given ``parsed = from_json(body_text, schema + _corrupt_record, STRICT_JSON)``.
 
-    The full validity test runs only for records the parse flagged, which are rare.
+    The parse stops at the end of the first value and fails on repeated keys within variants, so
+    records that it flagged, or with text after a closing brace, get a full test; they are rare.
     """
-    flagged = parsed.isNull() | parsed[CORRUPT].isNotNull()
+    flagged = parsed.isNull() | parsed[CORRUPT].isNotNull() | body_text.rlike(r"\}\s*+[^\s,}\]]")
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), body_text, F.lit("]"))) == 1, F.lit(False))
+    probe = F.from_json(body_text, _PROBE, STRICT_JSON)
+    braced = body_text.rlike(r"^\s*\{")
     return (F.when(body_bytes.isNull() | (F.octet_length(body_bytes) == 0), F.lit("empty"))
             .when(~flagged, F.lit("object"))
-            .when(F.try_parse_json(body_text).isNull(), F.lit("not_json"))
-            .when(~body_text.rlike(r"^\s*\{"), F.lit("not_object"))
-            .otherwise(F.lit("object")))
-
-
-# A schema that reads no field: parsing with it only tokenizes the body to check it.
-_PROBE = T.StructType([T.StructField("_probe", T.StringType()), T.StructField(CORRUPT, T.StringType())])
+            .when(~alone, F.lit("not_json"))
+            .when(braced & probe.isNotNull() & probe[CORRUPT].isNull(), F.lit("object"))
+            .when(braced | F.try_parse_json(body_text).isNull(), F.lit("not_json"))
+            .otherwise(F.lit("not_object")))
 
 
 def with_body_status(df: DataFrame) -> DataFrame:
@@ -59,10 +62,10 @@ def with_body_status(df: DataFrame) -> DataFrame:
     return df.withColumn("body_status", body_status(F.col("Body"), text, F.from_json(text, _PROBE, STRICT_JSON)))
 
 
-def parsed_once(parsed: Column, name: str) -> Column:
-    """The parse as the single output of a generator, so every later use reads one result.
+def parsed_once(**columns: Column) -> Column:
+    """Parse results, by name, as the output of a generator, so every later use reads one result.
 
     Filters on a plain projection of ``from_json`` are pushed below it with the parse copied into
     each predicate; a generator's output cannot be pushed through, so each body is parsed once.
     """
-    return F.inline(F.array(F.struct(parsed.alias(name))))
+    return F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))

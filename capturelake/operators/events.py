@@ -9,7 +9,7 @@ that are missing or falsy, plus the untouched body as ``fullmsg``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,8 @@ EVENT_KEYS = (
 )
 # Event identity and time, read for reports but not kept as columns.
 IDENTITY_KEYS = ("event_uuid", "event_timestamp")
+# Values that variants write anew: containers with content and numbers with a fraction.
+REWRITTEN = r'"\s*:\s*(?:[\[{]\s*[^\]}\s]|-?[0-9]+[.eE])'
 CAPTURE_FIELDS = ("capture_file", "SequenceNumber", "Offset", "EnqueuedTimeUtc")
 
 
@@ -54,19 +56,37 @@ def event_schema(keys: tuple[str, ...] = EVENT_KEYS) -> T.StructType:
 
 
 def parse_events(capture: DataFrame, keys: tuple[str, ...] = EVENT_KEYS) -> DataFrame:
-    """Capture records with ``body`` text, ``body_status`` and the parsed key struct ``ev``."""
+    """Capture records with ``body`` text, ``body_status`` and the parsed key struct ``ev``.
+
+    Variants keep neither the text of numbers with a fraction nor the order of keys in an object, so
+    the few bodies that hold such values also get ``written``, the text of these values by key.
+    """
     text = F.col("Body").cast("string")
+    values = F.from_json(F.when(jv.has_decimals(text), jv.decimals_marked(text)).otherwise(text), "map<string,string>", STRICT_JSON)
+    changed = F.map_filter(values, lambda _, v: F.coalesce(jv.changed_by_variants(v), F.lit(False)))
+    written = F.when(text.rlike(REWRITTEN), F.transform_values(changed, lambda _, v: jv.decimals_restored(v)))
     staged = capture.select(*CAPTURE_FIELDS, "Body", text.alias("body_text"),
-                            parsed_once(F.from_json(text, event_schema(keys), STRICT_JSON), "ev"))
+                            parsed_once(ev=F.from_json(text, event_schema(keys), STRICT_JSON), written=written))
     return staged.select(*CAPTURE_FIELDS, F.col("body_text").alias("body"),
                          body_status(F.col("Body"), F.col("body_text"), F.col("ev")).alias("body_status"),
-                         "ev")
+                         "ev", "written")
 
 
 def key(name: str):
     return F.col("ev").getField(name)
 
 
+def text_of(name: str) -> Column:
+    """Text of a key's value as it stands in the body, containers compact; NULL when absent or JSON null."""
+    return F.coalesce(F.try_element_at("written", F.lit(name)), jv.json_text(key(name)))
+
+
+def default_value(name: str, marker: str = jv.EVENT_MARKER) -> Column:
+    """Text of a key's value, with the marker for missing or falsy values."""
+    v = key(name)
+    return F.coalesce(F.try_element_at("written", F.lit(name)), F.when(jv.is_falsy(v), F.lit(marker)).otherwise(v.cast("string")))
+
+
 def objects(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("body_status") == "object")
 
@@ -75,7 +95,7 @@ def wide_rows(parsed: DataFrame, keys: tuple[str, ...] = EVENT_KEYS,
               marker: str = jv.EVENT_MARKER) -> DataFrame:
     """The wide event table rows of JSON-object bodies: one string column per listed key."""
     names = clean_names(list(keys))
-    cols = [jv.default_value(key(k), marker).alias(n) for k, n in zip(listed_keys(keys), names)]
+    cols = [default_value(k, marker).alias(n) for k, n in zip(listed_keys(keys), names)]
     return objects(parsed).select(*cols, F.col("body").alias("fullmsg"))
 
 

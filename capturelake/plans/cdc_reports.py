@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from capturelake.functions import paths
-from capturelake.functions.jsonvalues import MISSING_MARKER, decimal_amount, image_value, map_value
+from capturelake.functions.jsonvalues import MISSING_MARKER, decimal_amount, image_value, json_path, map_value
 from capturelake.operators import cdc, sequences, state
 from capturelake.operators.small import broadcast_if_small
 from capturelake.plans import common
@@ -94,9 +94,9 @@ def json_path_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     ok = F.col("body_status") == "object"
     return env.select(
         "capture_file", "SequenceNumber",
-        F.when(ok, F.get_json_object("body", "$.message.data.schema_table")).alias("schema_table"),
-        F.when(ok, F.get_json_object("body", "$.message.headers.operation")).alias("operation"),
-        F.when(ok, F.get_json_object("body", "$.message.beforeData")).alias("before_data"))
+        F.when(ok, json_path(F.col("body"), "$.message.data.schema_table")).alias("schema_table"),
+        F.when(ok, json_path(F.col("body"), "$.message.headers.operation")).alias("operation"),
+        F.when(ok, json_path(F.col("body"), "$.message.beforeData")).alias("before_data"))
 
 
 def feed_catalog_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

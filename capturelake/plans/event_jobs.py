@@ -106,7 +106,7 @@ def event_backfill_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     events.quarantine(parsed).write.parquet(f"{root}/work/quarantine")
     objs = events.objects(parsed)
     names = events.event_columns()[:-1]
-    keyed = objs.select(*[jv.default_value(events.key(k)).alias(n) for k, n in zip(events.listed_keys(), names)],
+    keyed = objs.select(*[events.default_value(k).alias(n) for k, n in zip(events.listed_keys(), names)],
                         F.col("body").alias("fullmsg"),
                         F.concat(F.date_format("slice_day", "yyyyMMdd"), F.lit("00_day")).alias(LOAD_SLICE))
     sink.create_or_append(keyed, EVENT_TABLE, (LOAD_SLICE,))

@@ -32,9 +32,9 @@ def event_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw text of three dotted top-level keys, without defaulting."""
     p = events.objects(common.web_parsed(spark, tables_dir))
     return p.select("capture_file", "SequenceNumber",
-                    jv.json_text(events.key("dom.title")).alias("dom_title"),
-                    jv.json_text(events.key("dom.url")).alias("dom_url"),
-                    jv.json_text(events.key("ut.visitor_id")).alias("ut_visitor_id"))
+                    events.text_of("dom.title").alias("dom_title"),
+                    events.text_of("dom.url").alias("dom_url"),
+                    events.text_of("ut.visitor_id").alias("ut_visitor_id"))
 
 
 DEFAULTED_KEYS = ("event_category", "event_label", "logged_in_state", "dom.viewport_height", "page_type")
@@ -45,7 +45,7 @@ def event_default(spark: SparkSession, tables_dir: str, marker: str = jv.EVENT_M
     p = events.objects(common.web_parsed(spark, tables_dir))
     names = clean_names(list(DEFAULTED_KEYS))
     return p.select("capture_file", "SequenceNumber",
-                    *[jv.default_value(events.key(k), marker).alias(n) for k, n in zip(DEFAULTED_KEYS, names)])
+                    *[events.default_value(k, marker).alias(n) for k, n in zip(DEFAULTED_KEYS, names)])
 
 
 def event_raw(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from capturelake.functions import jsonvalues as jv
 from capturelake.functions import names, paths
+from capturelake.operators import cdc, decode, events
+from helpers import capture_df, capture_rows
 
 
 def test_clean_name_rule():
@@ -56,3 +59,28 @@ def test_times(spark):
     assert r["f"] == dt.datetime(2024, 1, 2, 0, 5, 30)
     assert r["c"] == dt.datetime(2024, 1, 2, 0, 4, 0, 250000)
     assert r["p"] == 0
+
+
+def test_values_keep_their_text(spark):
+    # Bodies made up for the test.
+    image = '{"schema_table":"A.B","x":1.50,"y":1e3,"z":100.0,"n":-7,"s":"a: 1.50, \\"2.0","o":{"b":2.50,"a":"1.0"}}'
+    body = '{"message":{"data":%s,"beforeData":"{text","headers":{"operation":"UPDATE","transactionId":1.10}}}' % image
+    records = capture_df(spark, capture_rows([body]))
+    row = cdc.parse_envelope(records).first()
+    assert row["data"] == {"schema_table": "A.B", "x": "1.50", "y": "1e3", "z": "100.0", "n": "-7", "s": 'a: 1.50, "2.0',
+                           "o": '{"b":2.50,"a":"1.0"}'}
+    assert (row["transactionId"], row["before_image"], row["has_before_data"]) == ("1.10", None, False)
+    assert records.select(jv.json_path(F.col("Body").cast("string"), "$.message.data.o")).first()[0] == '{"b":2.50,"a":"1.0"}'
+    event = '{"event_label":{"z":1.50,"a":[1,2]},"event_name":100.0,"event_action":"1.0","channel":0.00,"page_type":{"k":1,"k":2},"suffix_id":7}'
+    wide = events.wide_table(capture_df(spark, capture_rows([event]))).first()
+    assert [wide[c] for c in ("event_label", "event_name", "event_action", "channel", "page_type", "suffix_id")] == [
+        '{"z":1.50,"a":[1,2]}', "100.0", "1.0", "NV", '{"k":1,"k":2}', "7"]
+
+
+def test_body_status_of_odd_bodies(spark):
+    bodies = {'{"a":1} more': "not_json", '{"a":1}{"b":2}': "not_json", '{"a":{"k":1,"k":2}}': "object", '{"a":01.5}': "not_json",
+              "{'a':1} ": "not_json", '{"a":"} x"}': "object", '{"message":"text"}': "object", "[1]": "not_object", "7": "not_object",
+              "[1] x": "not_json", '\ufeff{"a":1}': "not_json", ' {"a":1.5} ': "object", '{"event_name":{"k":1,"k":2}}': "object"}
+    records = capture_df(spark, capture_rows(list(bodies)))
+    for parsed in (cdc.parse_envelope(records), events.parse_events(records), decode.with_body_status(records)):
+        assert [r[0] for r in parsed.orderBy("SequenceNumber").select("body_status").collect()] == list(bodies.values())
