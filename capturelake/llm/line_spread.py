@@ -2,8 +2,8 @@
 
 Every line hash gets a HyperLogLog sketch of its sites, merged by ordinary partial aggregation. Lines whose estimated number of sites is clearly over the
 limit are boilerplate; lines near it are counted exactly. Copies of one document carry all its lines
-from site to site, so a line must also stand among unlike contents, which the smallest and the
-largest hash of each document's other lines tell apart. All steps are DataFrame functions.
+from site to site, so a line must also stand in as many unlike documents. All steps are DataFrame
+functions.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capturelake.llm.rows import keyed, lines_beside, read_table, row_key, saved, unlike_share
+from capturelake.llm.rows import keyed, lines_of_unlike_documents, read_table, row_key, saved
 
 MIN_SITES = 8
 #: Shorter lines are ordinary short sentences or list marks.
@@ -27,20 +27,19 @@ def line_hash(line: Column) -> Column:
     return F.when(F.length(plain) >= MIN_LINE_CHARS, F.xxhash64(plain))
 
 
-def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes ``line`` found on at least ``min_sites`` sites in unlike documents.
+def spread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """Hashes ``line`` found on at least ``min_sites`` sites and in as many unlike documents.
 
-    ``lines`` has one row per document and distinct line: ``line``, ``site``, and ``least`` and ``most``,
-    the outermost hashes of the document's other lines.
+    ``docs`` has the ``site`` of each document and its distinct line hashes as array ``own``.
     """
+    lines = docs.select("site", F.explode("own").alias("line"))
     sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LG_BUCKETS)))
     wide = saved(lines.groupBy("line").agg(sites.alias("sites")).where(F.col("sites") >= min_sites * (1 - NEAR))
                  .select("line", (F.col("sites") > min_sites * (1 + NEAR)).alias("clear")))
-    again = lines.join(wide, "line")
-    exact = again.where("not clear").groupBy("line", "site").agg(F.count("*")) \
+    exact = lines.join(wide.where("not clear"), "line").groupBy("line", "site").agg(F.count("*")) \
         .groupBy("line").agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites)
     spread = wide.where("clear").select("line").unionByName(exact.select("line"))
-    return again.groupBy("line").agg(unlike_share().alias("unlike")).where("unlike > 0.5").join(spread, "line").select("line")
+    return saved(lines_of_unlike_documents(docs, min_sites).join(spread, "line"))
 
 
 def without_spread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
@@ -51,9 +50,9 @@ def without_spread_lines(docs: DataFrame, site: str = "source", min_sites: int =
     """
     hashes = F.array_distinct(F.filter(F.transform(F.split("text", "\n", -1), line_hash), lambda h: h.isNotNull()))
     lines = saved(docs.select(row_key(site).alias("key"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
-                              hashes.alias("hashes"))
-                  .select("key", "site", F.inline(lines_beside(F.col("hashes")))))
-    found = lines.join(spread_lines(lines, min_sites), "line").groupBy("key").agg(F.collect_set("line").alias("boilerplate"))
+                              hashes.alias("own")))
+    found = lines.select("key", F.explode("own").alias("line")).join(spread_lines(lines, min_sites), "line") \
+        .groupBy("key").agg(F.collect_set("line").alias("boilerplate"))
     parts = F.split("row.text", "\n", -1)
     stay = F.filter(parts, lambda line: ~F.coalesce(F.array_contains("boilerplate", line_hash(line)), F.lit(False)))
     joined = keyed(docs, site).join(found, "key", "left").withColumn("stay", F.when(F.col("boilerplate").isNotNull(), stay))

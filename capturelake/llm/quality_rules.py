@@ -4,8 +4,7 @@ Lines are normalised (lower case, single spaces) and hashed, and each host's dis
 hold a line are counted. A line above the limit is boilerplate and is removed; a document that loses
 most of its words that way is depleted and is rejected, as are documents that fail the plain rules
 on length and repetition. Copies of one document would push all its lines over the limit although
-they are no boilerplate, so a line must also stand in documents that are otherwise unlike: these are
-told apart by the smallest and the largest hash of their other lines.
+they are no boilerplate, so copies count once.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capturelake.llm.rows import keyed, lines_beside, read_table, row_key, saved, unlike_share
+from capturelake.llm.rows import keyed, lines_of_unlike_documents, read_table, row_key, saved
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -79,12 +78,9 @@ def document_measures(docs: DataFrame, host: str = "source") -> DataFrame:
 
 
 def boilerplate_lines(measured: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_HOST) -> DataFrame:
-    """``host`` and ``line`` hash of lines in more than ``max_documents`` otherwise unlike documents of a host."""
+    """``host`` and ``line`` hash of lines in more than ``max_documents`` unlike documents of a host."""
     own = F.array_distinct(F.filter("lines", lambda h: h.isNotNull()))
-    seen = measured.select("host", F.inline(lines_beside(own)))
-    frequent = seen.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_documents).select("host", "line")
-    return seen.join(frequent, ["host", "line"]).groupBy("host", "line").agg(unlike_share().alias("unlike")) \
-        .where("unlike > 0.5").select("host", "line")
+    return lines_of_unlike_documents(measured.select("host", own.alias("own")), max_documents + 1, "host")
 
 
 def quality_verdicts(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS_PER_HOST) -> DataFrame:

@@ -21,24 +21,20 @@ def row_key(*more: str) -> Column:
     return F.concat_ws("-", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text", *more)))
 
 
-def lines_beside(lines: Column) -> Column:
-    """For each value of an array of distinct line hashes, ``line`` with the ``least`` and ``most`` of the others.
+def lines_of_unlike_documents(docs: DataFrame, at_least: int, *group: str) -> DataFrame:
+    """``line`` (with the columns ``group``) of lines that stand in ``at_least`` or more unlike documents of a group.
 
-    Copies of a document give their common lines the same company; documents that share no more than
-    a line or two differ in at least one of the two.
+    ``docs`` has the distinct line hashes of each document as array ``own``. Equal documents count once.
+    So do copies that differ only in lines common elsewhere, like the header of each site: a document is
+    told by one of its lines that is not common itself or, if all are, by its least common line.
     """
-    def beside(ordered: Column) -> Column:
-        last = F.size(ordered) - 1
-        return F.transform(ordered, lambda h, i: F.struct(
-            h.alias("line"), F.get(ordered, F.when(i == 0, 1).otherwise(0)).alias("least"),
-            F.when(last > 0, F.get(ordered, F.when(i == last, last - 1).otherwise(last))).alias("most")))
-
-    return F.transform(F.array(F.array_sort(lines)), beside)[0]  # sorts once, not once per line
-
-
-def unlike_share() -> Column:
-    """Estimated share of a line's documents that are otherwise unlike, as an aggregate over :func:`lines_beside`."""
-    return F.greatest(F.approx_count_distinct("least"), F.approx_count_distinct("most")) / F.count("*")
+    contents = saved(docs.groupBy(*group, F.xxhash64(F.array_sort("own")).alias("content")).agg(F.first("own").alias("own")))
+    each = contents.select(*group, "content", F.explode("own").alias("line"))
+    common = each.groupBy(*group, "line").agg(F.count("*").alias("n")).where(F.col("n") >= at_least)
+    held = each.join(common, [*group, "line"]).groupBy(*group, "content").agg(F.collect_list(F.struct("n", "line")).alias("common"))
+    told = F.coalesce(F.array_min(F.array_except("own", "common.line")), F.array_min("common")["line"])
+    beside = contents.join(held, [*group, "content"]).select(*group, told.alias("told"), F.explode("common.line").alias("line"))
+    return beside.distinct().groupBy(*group, "line").agg(F.count("*").alias("n")).where(F.col("n") >= at_least).select(*group, "line")
 
 
 def keyed(docs: DataFrame, *more: str) -> DataFrame:

@@ -74,6 +74,17 @@ def test_lines_shared_by_sites_go(spark, odd_docs, no_docs):
     assert line_spread.without_spread_lines(no_docs).count() == 0
 
 
+def test_shared_lines_go_beside_many_copies(spark):
+    rows = [(i, f"Shared notice of many sites\nown text number {i} of this page", f"site{i % 20}") for i in range(40)]
+    rows += [(100 + i, "Shared notice of many sites\na copied page of text", f"site{i % 20}") for i in range(90)]
+    # A page that nine sites copied under their own headers.
+    rows += [(200 + i, f"header line of site {i % 9}\n" + ("an article\nthat sites copy" if i < 9 else f"own page number {i} here"), f"site{i % 9}")
+             for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r["doc_id"]: r["text"] for r in line_spread.without_spread_lines(docs).select("row.*").collect()}
+    assert got == {i: text.removeprefix("Shared notice of many sites\n") for i, text, _ in rows}
+
+
 def test_shards_are_even_and_gapless(spark, sf01, odd_docs, no_docs):
     def assign(docs, shards):
         rows = docs.select("doc_id", sharding.record_size().alias("size"), sharding.order_key().alias("order_key"))

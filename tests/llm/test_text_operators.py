@@ -98,6 +98,14 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     assert all("banner" not in t for t in kept.values()) and kept[100].endswith("copied closing line")
 
 
+def test_boilerplate_goes_beside_many_copies(spark):
+    rows = [(i, "shared closing line\n" + " ".join(f"w{i}x{n}" for n in range(60)), "h") for i in range(40)]
+    rows += [(100 + i, "shared closing line\n" + " ".join(f"copied{n}" for n in range(60)), "h") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r["doc_id"]: r["text"] for r in quality_rules.without_low_quality(docs).collect()}
+    assert kept == {i: text.split("\n")[1] for i, text, _ in rows}
+
+
 def test_licences(spark, sf01, odd_docs, no_docs):
     docs = odd_docs.select("doc_id", "text").unionByName(spark.read.parquet(f"{sf01}/documents.parquet").selectExpr("doc_id + 1000 doc_id", "text"))
     texts = {r["doc_id"]: r["text"] for r in docs.where("doc_id is not null").collect()}
