@@ -4,7 +4,9 @@ import hashlib
 import re
 from collections import Counter
 
-from capturelake.llm import licence_scan, pii_spans, quality_rules
+from pyspark.sql import functions as F
+
+from capturelake.llm import licence_scan, line_spread, pii_spans, quality_rules
 
 KINDS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -106,6 +108,18 @@ def test_boilerplate_goes_beside_many_copies(spark):
     assert kept == {i: text.split("\n")[1] for i, text, _ in rows}
 
 
+def test_blocks_of_boilerplate_go_and_depleted_documents_too(spark):
+    rows = []
+    for n, (shared, own) in enumerate([(8, 4), (4, 1), (10, 2)]):
+        block = [f"line {k} of block {n} " + "that all pages of a host have at their end " * 3 for k in range(shared)]
+        rows += [(1000 * n + i, "\n".join([*(f"own {k} of {n} on {i}" for k in range(own)), *block]), f"h{n}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = quality_rules.quality_verdicts(docs).select("doc_id", "kept", F.size("removed_lines").alias("removed")).collect()
+    assert {tuple(r) for r in got} == {(i, False, (8, 4, 10)[i // 1000]) for i, _, _ in rows}
+    sites = docs.withColumn("source", F.concat(F.lit("site"), F.col("doc_id") % 30))
+    assert {r["removed"] for r in line_spread.without_spread_lines(sites).where("row.doc_id < 1000").collect()} == {8}
+
+
 def test_licences(spark, sf01, odd_docs, no_docs):
     docs = odd_docs.select("doc_id", "text").unionByName(spark.read.parquet(f"{sf01}/documents.parquet").selectExpr("doc_id + 1000 doc_id", "text"))
     texts = {r["doc_id"]: r["text"] for r in docs.where("doc_id is not null").collect()}
