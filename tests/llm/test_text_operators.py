@@ -65,6 +65,19 @@ def test_redaction(spark):
         1: "é write to [EMAIL] or [PHONE].", 2: None, 3: "nothing"}
 
 
+def test_hidden_personal_data_is_added(spark):
+    # Invented contact data and keys.
+    rows = [(i, f"Ask user{i}@host{i % 7}.example or +1 (212) 555-{1000 + i} today. Items from 100 200 {300 + i} and order {i} 1234 5678 99, x@y{i} too.")
+            for i in range(300)]
+    odd = {1000: ("Ask name [at] host [dot] org today", "Ask [EMAIL] today"), 1001: ("reach us: 1 (212) 555-0100 today", "reach us: [PHONE] today"),
+           1002: ("phone 212 555 0100", "phone [PHONE]"), 1003: ("api_key = 'a1B2c3D4e5F6g7H8i9J0k1'", "api_key = '[SECRET]'"),
+           1004: ("mail to name(at)host.org", "mail to [EMAIL]"), 1005: ("on 2024-01-05 10 of 12 came", "on 2024-01-05 10 of 12 came")}
+    docs = spark.createDataFrame(rows + [(i, t) for i, (t, _) in odd.items()], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in pii_spans.redacted(docs).collect()}
+    assert {i: got[i] for i in odd} == {i: clean for i, (_, clean) in odd.items()}
+    assert got[7] == "Ask [EMAIL] or [PHONE] today. Items from 100 200 307 and order 7 1234 5678 99, x@y7 too."
+
+
 def plain_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(zip(words, words[1:], words[2:]))
