@@ -2,8 +2,8 @@
 
 Landmarks are beginnings of words that stand in many toxic and few clean documents of a labelled
 sample. A word's kernel value with a landmark sums over the subsequences of letters they share, with
-a discount for every letter in between, so insults with inserted or changed letters and unseen
-endings still match. The kernel of a text with a landmark adds up those of the words in all its
+a discount for every letter in between and a small one for other characters, so insults with inserted
+or changed letters, also one in every gap, and unseen endings still match. The kernel of a text with a landmark adds up those of the words in all its
 sentences; the landmarks' own kernel matrix turns these values into coordinates (Nystroem), in which
 a linear support vector machine is trained on the labelled texts.
 """
@@ -20,12 +20,12 @@ FOLDS = 5
 SAMPLE_PER_CLASS = 4_000
 LANDMARKS = 64
 STEM_LETTERS = range(4, 9)
-#: Letters per shared subsequence, and the discount of each letter in its span.
-ORDER, DECAY = 4, 0.5
+#: Letters per shared subsequence, and the discounts of each letter and each other character in its span.
+ORDER, DECAY, MARK_DECAY = 4, 0.9, 0.95
 #: Marks where a word begins, for landmarks are beginnings of words.
 START = "^"
-#: Kernel values below this share of a full match count as none.
-FLOOR = 0.4
+#: A letter that no word holds. Kernel values below that of a landmark with it in every gap count as none.
+STRANGE = "\uffff"
 WIDTH = 24
 #: Further matches of a landmark in one text add nothing.
 ENOUGH = 4.0
@@ -45,14 +45,15 @@ def subsequence_kernel(letters, landmark: str):
     ends = np.zeros((ORDER, size + 1, len(letters)), np.float32)
     ends[0] = 1
     total = np.zeros(len(letters), np.float32)
-    for column in letters.T:
+    inside = (letters >= ord("a")) & (letters <= ord("z")) | (letters >= 0xC0) & ((letters < 0x2000) | (letters >= 0x2C00))
+    for column, decay in zip(letters.T, np.where(inside, np.float32(DECAY), np.float32(MARK_DECAY)).T):
         same = (column == target[:, None]) * np.float32(square)
         total += (same * ends[ORDER - 1, :-1]).sum(axis=0)
         for q in range(ORDER - 1, 0, -1):
             carried = np.zeros(len(letters), np.float32)
             for j in range(size):
                 carried = DECAY * carried + same[j] * ends[q - 1, j]
-                ends[q, j + 1] = DECAY * ends[q, j + 1] + carried
+                ends[q, j + 1] = decay * ends[q, j + 1] + carried
     return total
 
 
@@ -62,16 +63,20 @@ def letters_of(words: list[str]):
     return np.array(words, f"<U{WIDTH}").view(np.uint32).reshape(len(words), WIDTH)
 
 
-def letter_pairs(letters, gaps=(1, 2)):
-    """64-bit sketch of the pairs of letters that stand at the given distances in each word."""
-    import numpy as np
+def most_possible(counts: dict, landmark: str):
+    """Upper bound of :func:`subsequence_kernel` from how often each word holds each letter of the landmark.
 
-    mask = np.zeros(len(letters), np.uint64)
-    for gap in gaps:
-        a, b = letters[:, :-gap], letters[:, gap:]
-        bits = np.where(b > 0, np.uint64(1) << ((a * 31 + b * 7 + (b >> 3)) & 63).astype(np.uint64), np.uint64(0))
-        mask |= np.bitwise_or.reduce(bits, axis=1)
-    return mask
+    It takes every choice of the letters to stand in order and without gaps in the word.
+    """
+    square = DECAY * DECAY
+    ends = [1.0] + [0.0] * (ORDER - 1)
+    total = 0.0
+    for letter in landmark:
+        here = square * counts[letter]
+        total = total + here * ends[ORDER - 1]
+        for q in range(ORDER - 1, 0, -1):
+            ends[q] = DECAY * ends[q] + here * ends[q - 1]
+    return total
 
 
 class Landmarks:
@@ -80,8 +85,9 @@ class Landmarks:
     def __init__(self, stems: list[str]):
         self.stems = [START + s for s in stems]
         letters = letters_of(self.stems)
-        self.pairs = letter_pairs(letters, (1,))
         self.full = [float(subsequence_kernel(letters[i:i + 1], s)[0]) for i, s in enumerate(self.stems)]
+        gapped = letters_of([START + STRANGE.join(s) for s in stems])
+        self.floors = [0.999 * float(subsequence_kernel(gapped[i:i + 1], s)[0]) / self.full[i] for i, s in enumerate(self.stems)]
 
     def suspicious(self, words: set[str]) -> dict:
         """Kernel values, as shares of a full match, of those words that reach the floor for a landmark."""
@@ -92,12 +98,12 @@ class Landmarks:
         for begin in range(0, len(windows), 100_000):
             part = windows[begin:begin + 100_000]
             letters = letters_of([piece for _, piece in part])
-            pairs = letter_pairs(letters)
-            for n, stem in enumerate(self.stems):
-                possible = np.flatnonzero((pairs & self.pairs[n]) == self.pairs[n])
+            counts = {c: (letters == ord(c)).sum(axis=1, dtype=np.float32) for c in set("".join(self.stems))}
+            for n, (stem, floor) in enumerate(zip(self.stems, self.floors)):
+                possible = np.flatnonzero(most_possible(counts, stem) >= 0.999 * floor * self.full[n])
                 if len(possible):
                     share = np.minimum(subsequence_kernel(letters[possible], stem) / self.full[n], 1)
-                    for i, value in zip(possible[share >= FLOOR].tolist(), share[share >= FLOOR].tolist()):
+                    for i, value in zip(possible[share >= floor].tolist(), share[share >= floor].tolist()):
                         row = found.setdefault(part[i][0], np.zeros(len(self.stems), np.float32))
                         row[n] = max(row[n], value)
         return found

@@ -190,3 +190,19 @@ def test_toxic_words_with_unseen_endings(spark, odd_docs, no_docs):
     assert got and all(r["predicted"] == int(r["doc_id"] % 5 == 0) for r in got)
     assert toxicity.toxicity_scores(odd_docs, labels.limit(0)).where("score between 0 and 0.5").count() == odd_docs.count()
     assert toxicity.toxicity_scores(no_docs, labels).count() == 0
+
+
+def test_toxic_words_with_a_character_in_every_gap():
+    words = ["idiot", "moron", "worthles"]
+    hidden = {"i.d.i.o.t": 0, "ixdxixoxt": 0, "i--d--i--o--t": 0, "m-o-ron": 1, "m0ron-m-o-r-o-n": 1, "w-o-r-t-h-l-e-s-s": 2,
+              "wqoqrqtqhqlqeqs": 2, "wor--thless": 2, "worthl3ss": 2}
+    found = toxicity.Landmarks(words).suspicious({*hidden, "editor", "wealth", "tomorrow", "other"})
+    assert set(found) == set(hidden) and all(found[w][n] > 0 for w, n in hidden.items())
+
+
+def test_bound_of_the_kernel_keeps_every_match():
+    rng = np.random.default_rng(2)
+    words = ["^" + "".join(rng.choice(list("idotx-"), rng.integers(4, 20))) for _ in range(3000)]
+    letters = toxicity.letters_of(words)
+    counts = {c: (letters == ord(c)).sum(axis=1) for c in "^idot"}
+    assert (toxicity.most_possible(counts, "^idiot") >= 0.999 * toxicity.subsequence_kernel(letters, "^idiot")).all()
