@@ -1,8 +1,8 @@
 """Finding licences in texts by a positional index of their rarest words.
 
 Licence templates are indexed by their rarest words, as counted over all documents, with the places
-of each word. Of each text the licence words with the highest inverse document frequency are looked
-up; places in the text minus places in a template agree where the template stands. An alignment that
+of each word. All of them are looked up in each text, so licences quoted side by side do not crowd each
+other out; places in the text minus places in a template agree where the template stands. An alignment that
 enough rare words support counts once the template's mandatory phrase is found in it, and scores by
 the share of the template's words that stand in their places. Licences named by a plain phrase are
 always reported.
@@ -39,7 +39,6 @@ TEMPLATES = [
      "with this file you can obtain one"),
 ]
 RARE_WORDS = 8
-LOOKED_UP = 12
 MIN_SCORE = 0.6
 
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -87,9 +86,7 @@ class TemplateIndex:
 
     def scan(self, words: list[bytes]) -> dict[str, float]:
         """Best score of each licence whose template is aligned and verified in a text."""
-        hits = [(i, w) for i, w in enumerate(words) if w in self.postings]
-        rarest = set(sorted({w for _, w in hits}, key=lambda w: (-self.weight[w], w))[:LOOKED_UP])
-        votes = Counter((t, i - place) for i, w in hits if w in rarest for t, place in self.postings[w])
+        votes = Counter((t, i - place) for i, w in enumerate(words) if w in self.postings for t, place in self.postings[w])
         found: dict[str, float] = {}
         for (t, shift), n in votes.items():
             if n >= self.needed[t]:

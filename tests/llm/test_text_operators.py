@@ -152,3 +152,11 @@ def test_licences(spark, sf01, odd_docs, no_docs):
     quoted = next(r for r in got if r["doc_id"] == 12)
     assert (quoted["base_labels"], quoted["labels"]) == ("", "mit")
     assert licence_scan.scan_licences(no_docs).count() == 0
+
+
+def test_licences_quoted_side_by_side(spark):
+    notices = " ".join(text for _, _, text in licence_scan.TEMPLATES)
+    docs = spark.createDataFrame([(1, notices), (2, f"plain words before {notices} and after")], "doc_id long, text string")
+    index = licence_scan.TemplateIndex(licence_scan.document_frequency(docs))
+    assert set(index.scan(licence_scan.words_of(notices))) == {"gpl", "apache", "mit", "cc-by", "bsd", "mpl"}
+    assert {r["labels"] for r in licence_scan.scan_licences(docs).collect()} == {"apache,bsd,cc-by,gpl,mit,mpl"}
