@@ -73,6 +73,15 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def shared_at_least(size: int) -> int:
+    """Rare shingles that a set has in common with each similar set that is not smaller.
+
+    Posting one more shingle of each set than similar sets can differ in gives one in common; every
+    further one gives another. Sets that share fewer with all others together need no comparison.
+    """
+    return 1 + size // 20
+
+
 def sets_and_counters(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``key, doc_id, set_id, size`` of every document, with the ``members`` of small sets; and counter slices.
 
@@ -140,7 +149,7 @@ def total_counters(slices: DataFrame):
 
 
 def rare_shingles(docs: DataFrame, counters, shingle_words: int, percent: int) -> DataFrame:
-    """``token, set_id, size, seen``: the rarest shingles of every set, of which two similar sets share one.
+    """``token, set_id, size, seen``: the rarest shingles of every set, enough for similar sets to share some.
 
     ``seen`` is at least the number of documents with the shingle; shingles of one document are left out.
     """
@@ -157,7 +166,7 @@ def rare_shingles(docs: DataFrame, counters, shingle_words: int, percent: int) -
             for text in batch.column(0):
                 found = shingle_set(text.as_py(), hashes, shingle_words)
                 seen = counts.value[(found & np.uint64(COUNTERS - 1)).astype(np.int64)]
-                first = np.lexsort((found, seen))[:len(found) - least_overlap(len(found), percent) + 1]
+                first = np.lexsort((found, seen))[:len(found) - least_overlap(len(found), percent) + shared_at_least(len(found))]
                 first = first[seen[first] > 1]
                 if len(first):
                     set_id = np.uint64(xxhash.xxh64_intdigest(found.tobytes())).astype(np.int64)
@@ -208,11 +217,19 @@ def inverted_lists(docs: DataFrame, described: DataFrame, shingle_words: int, pe
     scans = rare.where(F.col("size") <= LARGEST_LIGHT).groupBy("size").agg(F.sum("seen").alias("seen"))
     scanned = {r["size"]: r["seen"] for r in scans.collect()}
     boundary = cheapest_boundary({s: (n, scanned.get(s, 0)) for s, n in numbers.items()}, percent)
-    entries = rare.where(F.col("size") >= least_overlap(boundary + 1, percent)).select("token", "set_id", "size").unionByName(
-        enumerated_subsets(small.where(F.col("size") <= boundary), percent))
-    entries = saved(entries)
+    postings = rare.where(F.col("size") >= least_overlap(boundary + 1, percent)).select("token", "set_id", "size")
+    smallest = F.ceil(F.col("size") * percent / 100)
+    for _ in range(2):  # Sets that go leave shorter lists, so look twice.
+        posted = saved(in_shared_lists(postings))
+        enough = posted.groupBy("set_id").agg(F.count("*").alias("n"), F.first("size").alias("size")).where(F.col("n") >= 1 + F.floor(smallest / 20))
+        postings = posted.join(saved(enough.select("set_id")), "set_id").select("token", "set_id", "size")
+    return saved(in_shared_lists(postings.unionByName(enumerated_subsets(small.where(F.col("size") <= boundary), percent))))
+
+
+def in_shared_lists(entries: DataFrame) -> DataFrame:
+    """The entries of lists with several sets, with the length of their list as ``held``."""
     shared = saved(entries.groupBy("token").agg(F.count("*").alias("held")).where("held > 1"))
-    return saved(entries.join(shared, "token"))
+    return entries.join(shared, "token")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
