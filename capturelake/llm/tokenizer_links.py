@@ -143,6 +143,8 @@ def pair_postings(pairs, places, documents: int):
     planes = [keys] + [keys[(times - 1 >> bit & 1).astype(bool)] for bit in range(int(times.max() - 1).bit_length())]
     out = []
     for plane, members in enumerate(planes):
+        if not len(members):
+            continue
         starts = np.flatnonzero(np.r_[True, members[1:] >> 16 != members[:-1] >> 16])
         held = np.diff(np.r_[starts, len(members)])
         out.append((members[starts] >> 16, np.full(len(starts), plane, np.int32), held, (members & 0xFFFF).astype("<u2")))
