@@ -1,73 +1,30 @@
-"""A keyed current-state table kept up to date by merging change slices in time order.
-
-The state holds, per key, the deciding change: its data image, operation and sequence, with
-deletes kept as tombstones so that a late, older change never brings a deleted key back. Merging
-a slice takes, per key, the change with the greatest sequence among the state and the slice, so
-merging a slice twice changes nothing and merging by day gives the same table as by hour.
-
-Each merge writes a new state version below the state folder and then records the slice as
-merged; a restart continues after the last recorded slice from the version it wrote.
-"""
+"""The keyed current-state table of one feed, merged slice by slice in time order."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capturelake.functions.jsonvalues import image_value
-from capturelake.operators import cdc, state
+from capturelake.operators import cdc
+from capturelake.operators.keyed_state import KeyedState
 from capturelake.plans import common
 from capturelake.session import ensure_utc, work_dir
-from capturelake.sinks.ledger import Ledger
 from capturelake.sources import capture, catalog
 
-STATE_SCHEMA = "_key string, data map<string,string>, operation string, changeSequence string"
-
-
-def _version_path(root: str, label: str) -> str:
-    return f"{root}/versions/{label}"
 
+def merge_slices(spark: SparkSession, messages: DataFrame, key_column: str, state: KeyedState, depth: str = "hour") -> None:
+    """Merge every ``depth`` slice (hour or day) of ``messages`` into the state, earliest first.
 
-def merge_changes(prior: DataFrame, changes: DataFrame, key_column: str) -> DataFrame:
-    """Per key, the change with the greatest sequence among the prior state and new changes."""
-    incoming = changes.select(state.key_text(key_column).alias("_key"), "data", "operation", "changeSequence")
-    both = prior.unionByName(incoming)
-    best = both.groupBy("_key").agg(F.max_by(F.struct("data", "operation", "changeSequence"),
-                                             F.col("changeSequence")).alias("b"))
-    return best.select("_key", "b.data", "b.operation", "b.changeSequence")
-
-
-def merge_slices(spark: SparkSession, messages: DataFrame, key_column: str, root: str, depth: str = "hour") -> str:
-    """Merge every ``depth`` slice of ``messages`` into the state under ``root``, earliest first.
-
-    Returns the path of the latest state version.
+    A restart goes on after the last slice that was merged.
     """
     ensure_utc(spark)
-    ledger = Ledger(spark, f"{root}/ledger")
-    done = ledger.done_items("merged")
-    latest = _version_path(root, done[-1]) if done else None
-    periods = capture.hours_present(messages) if depth == "hour" else [
-        __import__("datetime").datetime(d.year, d.month, d.day) for d in capture.days_present(messages)]
-    for start in periods:
-        label = start.strftime("%Y%m%d%H") + "_" + depth
-        if label in done:
-            continue
-        t = start.strftime("%Y-%m-%d %H:%M:%S")
-        prior = spark.read.parquet(latest) if latest else spark.createDataFrame([], STATE_SCHEMA)
-        merged = merge_changes(prior, capture.slice_rows(messages, t, depth), key_column)
-        path = _version_path(root, label)
-        merged.write.mode("overwrite").parquet(path)
-        ledger.mark_done("merged", label)
-        latest = path
-    return latest
-
-
-def state_rows(spark: SparkSession, path: str | None, columns: tuple[str, ...]) -> DataFrame:
-    """Live rows of a state version with the configured columns and the deciding change."""
-    s = spark.read.parquet(path) if path else spark.createDataFrame([], STATE_SCHEMA)
-    return s.where(F.col("operation") != "DELETE").select(
-        *[image_value(F.col("data"), c).alias(c) for c in columns],
-        F.col("changeSequence").alias("last_change_sequence"), F.col("operation").alias("last_operation"))
+    starts = capture.hours_present(messages) if depth == "hour" else \
+        [_dt.datetime(d.year, d.month, d.day) for d in capture.days_present(messages)]
+    for start in starts:
+        part = capture.slice_rows(messages, start.strftime("%Y-%m-%d %H:%M:%S"), depth)
+        state.merge(start.strftime("%Y%m%d%H") + "_" + depth, part, key_column)
 
 
 def cdc_upsert_current_state(spark: SparkSession, tables_dir: str, feed_pos: int = 1,
@@ -78,7 +35,7 @@ def cdc_upsert_current_state(spark: SparkSession, tables_dir: str, feed_pos: int
     routes = catalog.routing_table(cat.where(F.col("feed_pos") == feed_pos))
     msgs = cdc.route(common.data_messages(spark, tables_dir), routes).select(
         "capture_file", "data", "operation", "changeSequence").persist()
-    root = work_dir(spark, "upsert")
-    latest = merge_slices(spark, msgs, feed.columns[0], root, depth)
+    state = KeyedState(spark, work_dir(spark, "upsert"))
+    merge_slices(spark, msgs, feed.columns[0], state, depth)
     msgs.unpersist()
-    return state_rows(spark, latest, feed.columns)
+    return state.live_rows(feed.columns)

@@ -30,8 +30,22 @@ class Ledger:
     def is_done(self, scope: str, item: str) -> bool:
         return bool(self._fs.exists(self._marker(scope, item)))
 
-    def mark_done(self, scope: str, item: str) -> None:
-        self._fs.create(self._marker(scope, item), True).close()
+    def mark_done(self, scope: str, item: str, note: str = "") -> None:
+        """Record an item, with a short note; the record appears whole or not at all."""
+        marker = self._marker(scope, item)
+        written = marker.suffix(".part")
+        out = self._fs.create(written, True)
+        out.write(bytearray(note.encode()))
+        out.close()
+        self._fs.rename(written, marker)
+
+    def note(self, scope: str, item: str) -> str:
+        """The note an item was recorded with."""
+        source = self._fs.open(self._marker(scope, item))
+        try:
+            return bytes(source.readAllBytes()).decode()
+        finally:
+            source.close()
 
     def done_items(self, scope: str) -> list[str]:
         d = self._path(f"{self.root}/{_safe(scope)}")

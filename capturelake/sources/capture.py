@@ -12,6 +12,8 @@ listed and read. On a table, it becomes a filter on ``capture_file``.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,18 +65,31 @@ def scan_avro(spark: SparkSession, root: str, pattern: str | None = None) -> Dat
     return df.select(rel.alias("capture_file"), *CAPTURE_COLUMNS[1:])
 
 
+def _existing_root(spark: SparkSession, root: str):
+    """The file system of an archive; a missing root is an error."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        raise FileNotFoundError(f"capture archive root {root} does not exist")
+    return fs
+
+
+def months_of_files(spark: SparkSession, root: str) -> list:
+    """First days of the months whose folders exist in an archive, earliest first; no file is read."""
+    fs = _existing_root(spark, root)
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/[0-9][0-9][0-9][0-9]/[0-9][0-9]")
+    found = {(s.getPath().getParent().getName(), s.getPath().getName()) for s in fs.globStatus(pattern) or []}
+    return sorted(_dt.datetime(int(year), int(month), 1) for year, month in found)
+
+
 def slice_files(spark: SparkSession, root: str, slice_time: str, depth: str) -> DataFrame:
     """Records of one slice of an Avro archive, listing only the slice's directories.
 
     A slice whose directories hold no file is empty; a missing root is an error.
     """
     pattern = paths.slice_glob(slice_time, depth)
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        raise FileNotFoundError(f"capture archive root {root} does not exist")
-    matches = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{pattern}"))
+    fs = _existing_root(spark, root)
+    matches = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{pattern}"))
     if matches is None or len(matches) == 0:
         return empty_capture(spark)
     return scan_avro(spark, root, pattern)

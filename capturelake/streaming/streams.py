@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from capturelake.functions import paths
 from capturelake.operators import cdc, events
+from capturelake.operators.keyed_state import KeyedState
 from capturelake.sinks.ledger import Ledger
 from capturelake.sinks.tables import TableSink
 from capturelake.sources import capture, catalog
@@ -139,31 +140,14 @@ def apply_hours(spark: SparkSession, staged_root: str, touched: list, feeds: dic
 
 # ---------------------------------------------------------------- keyed state
 
-def current_state_stream(stream: DataFrame, routes: DataFrame, key_column: str, state_root: str):
+def current_state_stream(stream: DataFrame, routes: DataFrame, key_column: str, state: KeyedState):
     """A writer that merges each batch's changes into the keyed state, once per batch."""
-    from capturelake.plans.state_jobs import STATE_SCHEMA, merge_changes
-    spark = routes.sparkSession
-    ledger = Ledger(spark, f"{state_root}/ledger")
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        label = f"{batch_id:08d}"
-        if ledger.is_done("merged", label):
-            return
-        done = ledger.done_items("merged")
-        prior = spark.read.parquet(f"{state_root}/versions/{done[-1]}") if done else \
-            spark.createDataFrame([], STATE_SCHEMA)
-        msgs = cdc.route(cdc.data_messages(cdc.parse_envelope(batch)), routes)
-        merge_changes(prior, msgs, key_column).write.mode("overwrite").parquet(f"{state_root}/versions/{label}")
-        ledger.mark_done("merged", label)
+        state.merge(f"{batch_id:08d}", cdc.route(cdc.data_messages(cdc.parse_envelope(batch)), routes), key_column)
 
     return stream.writeStream.foreachBatch(write)
 
 
-def latest_state_path(spark: SparkSession, state_root: str) -> str | None:
-    done = Ledger(spark, f"{state_root}/ledger").done_items("merged")
-    return f"{state_root}/versions/{done[-1]}" if done else None
-
-
 # ---------------------------------------------------------------- event-time operators
 
 def _timed_events(stream: DataFrame) -> DataFrame:
