@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from capturelake.llm.rows import read_table, row_key, saved
 from capturelake.operators.graph import connected_components
+from capturelake.operators.small import broadcast_if_small
 from capturelake.session import work_dir
 
 SHINGLE_WORDS = 3
@@ -33,6 +34,8 @@ COUNTERS, SLICE = 1 << 20, 1 << 14
 LARGEST_LIGHT = 29
 #: Words whose hashes a task remembers, and members of a list that are compared in one part.
 KNOWN_WORDS, PART_SETS = 500_000, 1000
+#: Sets post one more rare shingle for each so many members.
+SIZE_PER_SHARED = 40
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -79,7 +82,7 @@ def shared_at_least(size: int) -> int:
     Posting one more shingle of each set than similar sets can differ in gives one in common; every
     further one gives another. Sets that share fewer with all others together need no comparison.
     """
-    return 1 + size // 20
+    return 1 + size // SIZE_PER_SHARED
 
 
 def sets_and_counters(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -221,7 +224,7 @@ def inverted_lists(docs: DataFrame, described: DataFrame, shingle_words: int, pe
     smallest = F.ceil(F.col("size") * percent / 100)
     for _ in range(2):  # Sets that go leave shorter lists, so look twice.
         posted = saved(in_shared_lists(postings))
-        enough = posted.groupBy("set_id").agg(F.count("*").alias("n"), F.first("size").alias("size")).where(F.col("n") >= 1 + F.floor(smallest / 20))
+        enough = posted.groupBy("set_id").agg(F.count("*").alias("n"), F.first("size").alias("size")).where(F.col("n") >= 1 + F.floor(smallest / SIZE_PER_SHARED))
         postings = posted.join(saved(enough.select("set_id")), "set_id").select("token", "set_id", "size")
     return saved(in_shared_lists(postings.unionByName(enumerated_subsets(small.where(F.col("size") <= boundary), percent))))
 
@@ -254,8 +257,15 @@ def grouped_sets(spark: SparkSession, lists: DataFrame, sets: DataFrame, percent
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
     links = spark.createDataFrame([], "src long, dst long")
-    labelled, open_pairs, turn = lists.withColumn("label", F.col("set_id")), None, 0
+    labelled, groups, before, turn = lists.withColumn("label", F.col("set_id")), None, None, 0
     while True:
+        by_label = labelled.groupBy("token", "label").agg(F.count("*").cast("double").alias("n"))
+        per_list = by_label.groupBy("token").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("open"), F.sum("n").alias("n"))
+        open_pairs, entries = per_list.agg(F.coalesce(F.sum("open"), F.lit(0.0)), F.coalesce(F.sum("n"), F.lit(0.0))).first()
+        if open_pairs == 0 and groups is not None:
+            return groups
+        if open_pairs <= 4 * entries or before is not None and open_pairs > before / 2:
+            break
         # Every set of a list is compared with one that all lists prefer alike.
         pivot = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("order"), F.col("set_id").alias("dst"), F.col("size").alias("dst_size"),
                                F.col("label").alias("dst_label")))
@@ -266,14 +276,7 @@ def grouped_sets(spark: SparkSession, lists: DataFrame, sets: DataFrame, percent
         groups = saved(connected_components(spark, links))
         labelled = saved(lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                          .withColumn("label", F.coalesce("component", "set_id")).drop("component"))
-        by_label = labelled.groupBy("token", "label").agg(F.count("*").cast("double").alias("n"))
-        per_list = by_label.groupBy("token").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("open"), F.sum("n").alias("n"))
-        before, (open_pairs, entries) = open_pairs, per_list.agg(F.coalesce(F.sum("open"), F.lit(0.0)), F.coalesce(F.sum("n"), F.lit(0.0))).first()
-        if open_pairs == 0:
-            return groups
-        turn += 1
-        if open_pairs <= 4 * entries or before is not None and open_pairs > before / 2:
-            break
+        before, turn = open_pairs, turn + 1
     # What is left: pairs across groups of one list, in squares of parts.
     several = saved(labelled.groupBy("token").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a <> b").select("token"))
     rest = labelled.join(several, "token").withColumn("own", part_of("set_id"))
@@ -284,7 +287,10 @@ def grouped_sets(spark: SparkSession, lists: DataFrame, sets: DataFrame, percent
                         F.col("own").alias("column"), F.explode(parts).alias("row"))
     across = left.join(right, ["token", "row", "column"]).where(
         (F.col("src") < F.col("dst")) & (F.col("src_label") != F.col("dst_label")) & sizes_fit("src_size", "dst_size"))
-    pairs = saved(across.groupBy("src", "dst").agg(F.max("row").alias("part")))
+    # Similar sets share several lists, unless they are small enough to have met by one common subset.
+    smaller = F.least("src_size", "dst_size")
+    met = across.groupBy("src", "dst").agg(F.max("row").alias("part"), F.count("*").alias("lists"), F.first(smaller).alias("size"))
+    pairs = saved(met.where((F.col("size") <= LARGEST_LIGHT) | (F.col("lists") >= 1 + F.floor(F.col("size") / SIZE_PER_SHARED))).select("src", "dst", "part"))
     return connected_components(spark, saved(links.unionByName(similar_pairs(pairs, sets, percent))))
 
 
@@ -303,7 +309,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, shingle_words: in
     found = described.where("slice is null")
     # Whole sets are needed of the listed sets alone, from one document each.
     needed = found.join(lists.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("key").alias("key"))
-    texts = docs.select(row_key().alias("key"), "text").join(saved(needed), "key")
+    texts = docs.select(row_key().alias("key"), "text").join(broadcast_if_small(saved(needed)), "key")
 
     def whole(batches):
         import numpy as np
