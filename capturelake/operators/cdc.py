@@ -177,8 +177,8 @@ def quarantine_bodies(envelope: DataFrame) -> DataFrame:
         *CAPTURE_FIELDS, F.col("body_status").alias("reason"))
 
 
-def quarantine_rows(flagged: DataFrame) -> DataFrame:
-    """Routed messages set aside as bad rows, with capture fields and the reason."""
+def quarantine_rows(flagged: DataFrame, values: tuple[str, ...] = ()) -> DataFrame:
+    """Routed messages set aside as bad rows, with capture fields, the reason and any named values of the data image."""
     return flagged.filter(F.col("bad")).select(
         "feed_pos", "targetSourceImageTable", *CAPTURE_FIELDS, "schema_table", "operation",
-        "changeSequence", F.col("bad_reason").alias("reason"))
+        "changeSequence", F.col("bad_reason").alias("reason"), *[map_value(F.col("data"), v).alias(v) for v in values])

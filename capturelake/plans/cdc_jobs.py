@@ -22,7 +22,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capturelake.functions import labels, paths
@@ -163,21 +163,30 @@ def _final_rows(rows: DataFrame, refresh: DataFrame) -> DataFrame:
         F.col("last_refresh").isNull() | (F.col("slice_start") >= F.col("last_refresh")))
 
 
-def backfill(spark: SparkSession, records: DataFrame, catalog_df: DataFrame, sink: TableSink,
-             work: str) -> DataFrame:
+def _hour_label(hour: Column) -> Column:
+    return F.concat(labels.label_compact(hour).substr(1, 10), F.lit("_hour"))
+
+
+def backfill(spark: SparkSession, records: DataFrame, catalog_df: DataFrame, sink: TableSink, work: str,
+             quarantine_table: str | None = None, quarantined_values: tuple[str, ...] = ()) -> DataFrame:
     """Run every hour slice of ``records`` in time order into the targets, in one pass.
 
     Each target is written once with the rows it would hold after the sequential run; each
-    hour's rows land in that hour's ``load_slice`` partition.
+    hour's rows land in that hour's ``load_slice`` partition. Bad rows go to a folder below ``work`` or
+    to ``quarantine_table``, with the named values of their data image.
     """
     ensure_utc(spark)
     catalog.check_catalog(catalog_df)
     feeds = {f.feed_pos: f for f in catalog.load_feeds(catalog_df)}
     env, flagged, rows, refresh = hourly_rows(spark, records, catalog_df)
     cdc.quarantine_bodies(env).write.parquet(f"{work}/quarantine/bodies")
-    cdc.quarantine_rows(flagged).write.parquet(f"{work}/quarantine/rows")
+    bad = cdc.quarantine_rows(flagged, quarantined_values)
+    if quarantine_table is None:
+        bad.write.parquet(f"{work}/quarantine/rows")
+    else:
+        sink.create_or_append(bad.withColumn(LOAD_SLICE, _hour_label(paths.slice_hour("capture_file"))), quarantine_table, (LOAD_SLICE,))
     stage = f"{work}/backfill"
-    final = _final_rows(rows, refresh).withColumn(LOAD_SLICE, F.concat(labels.label_compact(F.col("slice_start")).substr(1, 10), F.lit("_hour")))
+    final = _final_rows(rows, refresh).withColumn(LOAD_SLICE, _hour_label(F.col("slice_start")))
     final.write.mode("overwrite").partitionBy("feed_pos").parquet(stage)
     written = rows.groupBy("feed_pos").agg(F.countDistinct("slice_start").alias("slices_written")).collect()
     staged = spark.read.schema(final.schema).parquet(stage)

@@ -94,6 +94,14 @@ class TableSink:
         with overwrite_mode(df.sparkSession, "dynamic"):
             df.write.insertInto(self.qualified(name), overwrite=True)
 
+    def empty_partition(self, name: str, column: str, value: str) -> None:
+        """Overwrite one partition with no rows."""
+        q = self.qualified(name)
+        nulls = ", ".join(f"CAST(NULL AS {t})" for c, t in self.read(name).dtypes if c != column)
+        label = value.replace("'", "''")
+        with overwrite_mode(self.spark, "static"):
+            self.spark.sql(f"INSERT OVERWRITE TABLE {_q(q)} PARTITION (`{column}` = '{label}') SELECT {nulls} WHERE false")
+
     def create_or_append(self, df: DataFrame, name: str, partition_columns: tuple[str, ...] = ()) -> None:
         if not self.exists(name):
             types = dict(df.dtypes)
