@@ -8,8 +8,8 @@ Two parsed forms are used:
 * a clickstream field parsed as ``variant`` keeps the value's JSON type, so ``0`` and ``"0"`` stay
   apart. A JSON null is a variant null, which is not SQL NULL.
 
-JSON readers write numbers with a fraction or an exponent anew (``1.50`` as ``1.5``). The few bodies
-that hold such numbers are parsed with them marked and quoted, and the marks are taken off the values.
+JSON readers write minus zero and numbers with a fraction or an exponent anew (``1.50`` as ``1.5``). The few
+bodies that hold such numbers are parsed with them marked and quoted, and the marks are taken off the values.
 """
 
 from __future__ import annotations
@@ -26,11 +26,11 @@ EVENT_MARKER = "NV"
 FALSY_JSON = ("null", '""', "0", "0.0", "-0.0", "false", "[]", "{}")
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-# A value that looks like a number with a fraction or an exponent; strings may match too.
-_DECIMAL_HINT = r'(?:"\s*:|[\[,])\s*-?[0-9]+[.eE]'
+# A value that looks like such a number; strings may match too, but not the seconds of a time.
+_DECIMAL_HINT = r'[:,\[]\s*+(?:-?[0-9]++[.eE]|-0)(?<![0-9]:[0-9]{2}[.])'
 # All text up to the next such number outside of strings, and the number.
-_DECIMAL = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\[\s\S])*+"|-?[0-9]++(?![0-9.eE]))*+)'
-            r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?+|[eE][+-]?[0-9]++))')
+_DECIMAL = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\[\s\S])*+"|(?!-0(?![0-9.eE]))-?[0-9]++(?![0-9.eE]))*+)'
+            r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?+|[eE][+-]?[0-9]++)|-0(?![0-9.eE]))')
 # A private-use character before each number that is quoted for the parse.
 _MARK = "\ue000"
 
@@ -50,8 +50,8 @@ def decimals_restored(value: Column) -> Column:
 
 
 def changed_by_variants(value: Column) -> Column:
-    """Whether a marked value is one whose text variants change: not zero, and no empty container."""
-    return value.rlike(rf"^(?:[\[{{]..|{_MARK}[^eE]*[1-9])")
+    """Whether a marked value is one whose text variants may change: a marked or very long number, or a filled container."""
+    return value.rlike(rf"^(?:[\[{{]..|{_MARK}|-?[0-9]{{19}})")
 
 
 def json_path(body: Column, path: str) -> Column:

@@ -56,10 +56,9 @@ def parse_envelope(capture: DataFrame, keep_body: bool = False) -> DataFrame:
     ``msg_timestamp``) and ``has_before_data``.
     """
     text = F.col("Body").cast("string")
-    decimals = has_decimals(text)
-    readable = F.when(decimals, decimals_marked(text)).otherwise(text)
-    staged = capture.select(*CAPTURE_FIELDS, "Body", text.alias("body_text"),
-                            parsed_once(env=F.from_json(readable, ENVELOPE_SCHEMA, STRICT_JSON), decimals=decimals))
+    texts = capture.select(*CAPTURE_FIELDS, "Body", text.alias("body_text"), has_decimals(text).alias("decimals"))
+    readable = F.when(F.col("decimals"), decimals_marked(F.col("body_text"))).otherwise(F.col("body_text"))
+    staged = texts.select("*", parsed_once(env=F.from_json(readable, ENVELOPE_SCHEMA, STRICT_JSON)))
 
     def image(name: str) -> Column:
         found = F.col(f"env.message.{name}")

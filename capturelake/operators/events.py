@@ -35,8 +35,8 @@ EVENT_KEYS = (
 )
 # Event identity and time, read for reports but not kept as columns.
 IDENTITY_KEYS = ("event_uuid", "event_timestamp")
-# Values that variants write anew: containers with content and numbers with a fraction.
-REWRITTEN = r'"\s*:\s*(?:[\[{]\s*[^\]}\s]|-?[0-9]+[.eE])'
+# Values that variants write anew: containers with content, minus zero, and numbers with a fraction or many digits.
+REWRITTEN = r':\s*+(?:[\[{]\s*+[^\]}\s]|-?[0-9]++[.eE]|-0|-?[0-9]{19})(?<![0-9]:[0-9]{2}[.])'
 CAPTURE_FIELDS = ("capture_file", "SequenceNumber", "Offset", "EnqueuedTimeUtc")
 
 
@@ -56,20 +56,25 @@ def event_schema(keys: tuple[str, ...] = EVENT_KEYS) -> T.StructType:
 
 
 def parse_events(capture: DataFrame, keys: tuple[str, ...] = EVENT_KEYS) -> DataFrame:
-    """Capture records with ``body`` text, ``body_status`` and the parsed key struct ``ev``.
+    """Capture records with ``body`` text, ``body_status`` and the parsed key struct ``ev``."""
+    text = F.col("Body").cast("string")
+    staged = capture.select(*CAPTURE_FIELDS, "Body", text.alias("body_text"),
+                            parsed_once(ev=F.from_json(text, event_schema(keys), STRICT_JSON)))
+    return staged.select(*CAPTURE_FIELDS, F.col("body_text").alias("body"),
+                         body_status(F.col("Body"), F.col("body_text"), F.col("ev")).alias("body_status"), "ev")
+
 
-    Variants keep neither the text of numbers with a fraction nor the order of keys in an object, so
-    the few bodies that hold such values also get ``written``, the text of these values by key.
+def with_written(parsed: DataFrame) -> DataFrame:
+    """JSON-object events with ``written``, which :func:`text_of` and :func:`default_value` read.
+
+    Variants keep neither the text of every number nor the order of keys in an object. ``written`` holds the
+    text of such values by key; it is NULL for the many bodies without one.
     """
-    text = F.col("Body").cast("string")
+    text = F.col("body")
     values = F.from_json(F.when(jv.has_decimals(text), jv.decimals_marked(text)).otherwise(text), "map<string,string>", STRICT_JSON)
     changed = F.map_filter(values, lambda _, v: F.coalesce(jv.changed_by_variants(v), F.lit(False)))
-    written = F.when(text.rlike(REWRITTEN), F.transform_values(changed, lambda _, v: jv.decimals_restored(v)))
-    staged = capture.select(*CAPTURE_FIELDS, "Body", text.alias("body_text"),
-                            parsed_once(ev=F.from_json(text, event_schema(keys), STRICT_JSON), written=written))
-    return staged.select(*CAPTURE_FIELDS, F.col("body_text").alias("body"),
-                         body_status(F.col("Body"), F.col("body_text"), F.col("ev")).alias("body_status"),
-                         "ev", "written")
+    return objects(parsed).select("*", parsed_once(
+        written=F.when(text.rlike(REWRITTEN), F.transform_values(changed, lambda _, v: jv.decimals_restored(v)))))
 
 
 def key(name: str):
@@ -84,7 +89,8 @@ def text_of(name: str) -> Column:
 def default_value(name: str, marker: str = jv.EVENT_MARKER) -> Column:
     """Text of a key's value, with the marker for missing or falsy values."""
     v = key(name)
-    return F.coalesce(F.try_element_at("written", F.lit(name)), F.when(jv.is_falsy(v), F.lit(marker)).otherwise(v.cast("string")))
+    return F.when(v.isNotNull() & jv.is_falsy(v), F.lit(marker)) \
+        .otherwise(F.coalesce(F.try_element_at("written", F.lit(name)), v.cast("string"), F.lit(marker)))
 
 
 def objects(parsed: DataFrame) -> DataFrame:
@@ -96,7 +102,7 @@ def wide_rows(parsed: DataFrame, keys: tuple[str, ...] = EVENT_KEYS,
     """The wide event table rows of JSON-object bodies: one string column per listed key."""
     names = clean_names(list(keys))
     cols = [default_value(k, marker).alias(n) for k, n in zip(listed_keys(keys), names)]
-    return objects(parsed).select(*cols, F.col("body").alias("fullmsg"))
+    return with_written(parsed).select(*cols, F.col("body").alias("fullmsg"))
 
 
 def wide_table(capture: DataFrame, keys: tuple[str, ...] = EVENT_KEYS,

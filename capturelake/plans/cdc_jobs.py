@@ -225,14 +225,22 @@ def backfill_by_hour(spark: SparkSession, records: DataFrame, catalog_df: DataFr
 
 def rows_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and deletions each target receives from every hour slice."""
-    cat = common.feed_catalog(spark, tables_dir)
-    _, _, rows, refresh = hourly_rows(spark, common.cdc_capture(spark, tables_dir), cat)
-    per = rows.groupBy("slice_start", "feed_pos", "targetSourceImageTable").agg(
-        F.count(F.lit(1)).alias("rows_written"), F.count(F.when(F.col("isDeleted") == "true", 1)).alias("deleted_rows"))
-    j = per.join(refresh.withColumn("_r", F.lit(True)), ["slice_start", "feed_pos"], "left")
-    return j.select("slice_start", F.col("targetSourceImageTable").alias("target_table"),
-                    F.when(F.col("_r"), F.lit("overwrite")).otherwise(F.lit("append")).alias("write_mode"),
-                    "rows_written", "deleted_rows")
+    return change_counts(common.cdc_capture(spark, tables_dir), common.feed_catalog(spark, tables_dir))
+
+
+def change_counts(records: DataFrame, catalog_df: DataFrame) -> DataFrame:
+    """Per hour slice and target, the rows that :func:`run_cdc_slice` writes, without building them.
+
+    A good message gives one row, and a second, deleted one when its business date moved. One refresh message
+    makes the hour overwrite its target.
+    """
+    flagged = cdc.with_change_flags(cdc.route(cdc.data_messages(cdc.parse_envelope(records)), catalog.routing_table(catalog_df)))
+    moved = F.count(F.when(F.col("moved"), 1))
+    return flagged.where(~F.col("bad")).groupBy(
+        paths.slice_hour("capture_file").alias("slice_start"), "feed_pos", F.col("targetSourceImageTable").alias("target_table")
+    ).agg(F.when(F.max(F.col("operation") == "REFRESH"), F.lit("overwrite")).otherwise(F.lit("append")).alias("write_mode"),
+          (F.count(F.lit(1)) + moved).alias("rows_written"),
+          (F.count(F.when(F.col("operation") == "DELETE", 1)) + moved).alias("deleted_rows")).drop("feed_pos")
 
 
 def cdc_slice_reconciliation(spark: SparkSession, tables_dir: str, check: bool = True) -> DataFrame:

@@ -8,9 +8,8 @@ Unless a report says otherwise, a *change* is a data message counted once per
 from __future__ import annotations
 
 import datetime as _dt
-import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -22,8 +21,6 @@ from capturelake.plans import common
 from capturelake.session import work_dir
 from capturelake.sources import catalog
 
-log = logging.getLogger(__name__)
-
 MEMBER_FEED, POLICY_FEED, CLAIM_FEED, PAYMENT_FEED, PRODUCT_FEED = 0, 1, 2, 3, 4
 
 
@@ -37,19 +34,12 @@ def cdc_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "transactionId", "has_before_data")
 
 
-def cdc_data_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Data messages only; how many records were skipped, and why, goes to the log."""
-    log.info("skipped records: %s", {r["reason"]: r["count"] for r in skipped_messages(spark, tables_dir).collect()})
-    return common.data_messages(spark, tables_dir).select(
-        "capture_file", "SequenceNumber", "schema_table", "operation")
-
-
-def skipped_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts of records that are not data messages, by reason."""
-    env = common.envelope(spark, tables_dir)
-    reason = F.when(F.col("body_status") != "object", F.col("body_status")) \
-        .when(~cdc.is_data_message(), F.lit("not_data"))
-    return env.select(reason.alias("reason")).where("reason IS NOT NULL").groupBy("reason").count()
+def cdc_data_messages(spark: SparkSession, tables_dir: str, skipped: Observation | None = None) -> DataFrame:
+    """Data messages only. While they are read, ``skipped`` counts the other records by reason."""
+    counts = [F.count_if(F.col("body_status") == r).alias(r) for r in ("empty", "not_json", "not_object")]
+    other = F.count_if((F.col("body_status") == "object") & ~cdc.is_data_message()).alias("not_data")
+    env = common.envelope(spark, tables_dir).observe(skipped or Observation("skipped records"), *counts, other)
+    return cdc.data_messages(env).select("capture_file", "SequenceNumber", "schema_table", "operation")
 
 
 def cdc_discover(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,7 +104,7 @@ def event_backfill_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     parsed = parsed.withColumn("slice_day", day).where(F.col("slice_day").isNotNull()).checkpoint()  # parses each body once
     events.quarantine(parsed).write.parquet(f"{root}/work/quarantine")
-    objs = events.objects(parsed)
+    objs = events.with_written(parsed)
     names = events.event_columns()[:-1]
     keyed = objs.select(*[events.default_value(k).alias(n) for k, n in zip(events.listed_keys(), names)],
                         F.col("body").alias("fullmsg"),

@@ -30,7 +30,7 @@ def _sessioned(df: DataFrame) -> DataFrame:
 
 def event_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw text of three dotted top-level keys, without defaulting."""
-    p = events.objects(common.web_parsed(spark, tables_dir))
+    p = events.with_written(common.web_parsed(spark, tables_dir))
     return p.select("capture_file", "SequenceNumber",
                     events.text_of("dom.title").alias("dom_title"),
                     events.text_of("dom.url").alias("dom_url"),
@@ -42,7 +42,7 @@ DEFAULTED_KEYS = ("event_category", "event_label", "logged_in_state", "dom.viewp
 
 def event_default(spark: SparkSession, tables_dir: str, marker: str = jv.EVENT_MARKER) -> DataFrame:
     """Five keys with the marker for missing or falsy values."""
-    p = events.objects(common.web_parsed(spark, tables_dir))
+    p = events.with_written(common.web_parsed(spark, tables_dir))
     names = clean_names(list(DEFAULTED_KEYS))
     return p.select("capture_file", "SequenceNumber",
                     *[events.default_value(k, marker).alias(n) for k, n in zip(DEFAULTED_KEYS, names)])

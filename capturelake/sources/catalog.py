@@ -106,6 +106,9 @@ def check_catalog(catalog: DataFrame) -> list[tuple[int, str]]:
     stopping = [f for f in found if f[1] in STOPPING_PROBLEMS]
     if stopping:
         raise ValueError(f"feed catalog cannot be used: {stopping}")
+    shared = routing_table(catalog).groupBy(F.lower("targetSourceImageTable").alias("target")).count().where("count > 1").collect()
+    if shared:
+        raise ValueError(f"several feeds write to one target: {sorted(r['target'] for r in shared)}")
     return [f for f in found if f[1] not in STOPPING_PROBLEMS]
 
 
