@@ -25,13 +25,15 @@ from capturelake.llm.rows import read_table, row_key
 
 SAMPLES = 2
 #: States kept for repeated words; the table starts afresh beyond it.
-MAX_STATES = 1_200_000
+MAX_STATES = 1_000_000
+#: Chances are compared as parts of this number.
+ONE = 1 << 32
 #: Ends of units up to this length share their states.
 MEMO_CHARS = 24
 SCALE = 20.0
 PAIR_CODES = 2048
 #: Texts are sampled together up to about this many characters.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 500_000
 
 
 def uniform(seed, step):
@@ -88,13 +90,14 @@ class Lattice(dict):
         import numpy as np
 
         self.clear()
-        self.sums = [1.0]  # over all ways from a state to the end of its unit; state 0 is that end
-        self.settled = 1
-        self.chance_to = np.empty(0)  # state + cumulated chance of its edges: sorted over all states
-        self.owner, self.after, self.emitted = (np.empty(0, np.int64) for _ in range(3))
+        self.sums = array("d", [1.0])  # over all ways from a state to the end of its unit; state 0 is that end
+        self.settled, self.size = 1, 0
+        # Sorted over all states: the state times ONE, plus its edges' chances so far as parts of ONE.
+        self.chance_to = np.empty(0, np.int64)
+        self.after, self.emitted = np.empty(0, np.int32), np.empty(0, np.int32)
         self.log_chance = np.empty(0)
         self.spelled: list[list[int]] = []  # ids of characters outside the vocabulary; emitted as -1, -2, ...
-        self.fresh: tuple[array, array, array, array] = array("d"), array("q"), array("q"), array("q")
+        self.fresh: tuple[array, array, array, array] = array("d"), array("i"), array("i"), array("i")
 
     def __missing__(self, unit: str) -> int:
         size, found_in = len(unit), self.pieces.get
@@ -140,31 +143,38 @@ class Lattice(dict):
         return states[0]
 
     def settle(self):
-        """Appends the edges of new states to the arrays."""
+        """Appends the edges of new states to the arrays, which keep room for more."""
         import numpy as np
 
-        weights, after, emitted, edges = (np.frombuffer(a, a.typecode).copy() for a in self.fresh)
-        if len(weights):
-            ends = np.cumsum(edges) - 1
-            state = np.repeat(np.arange(self.settled, self.settled + len(edges)), edges)
-            totals = np.add.reduceat(weights, ends - edges + 1)
-            chance = weights / np.repeat(totals, edges)
-            summed = np.cumsum(chance)
-            within = np.clip(summed - np.repeat(np.r_[0.0, summed[ends[:-1]]], edges), 0.0, 1.0)
-            within[ends] = 1.0
-            self.chance_to = np.r_[self.chance_to, state + within]
-            self.owner = np.r_[self.owner, state]
-            self.after = np.r_[self.after, after]
-            self.log_chance = np.r_[self.log_chance, np.log(np.maximum(chance, 1e-300))]
-            self.emitted = np.r_[self.emitted, emitted]
-            self.settled += len(edges)
-            self.fresh = array("d"), array("q"), array("q"), array("q")
+        weights, after, emitted, edges = (np.frombuffer(a, a.typecode) for a in self.fresh)
+        if not len(weights):
+            return
+        ends = np.cumsum(edges) - 1
+        chance = weights / np.repeat(np.add.reduceat(weights, ends - edges + 1), edges)
+        # Whole numbers, so that no rounding depends on the states that came before.
+        summed = np.cumsum((chance * ONE).astype(np.int64))
+        within = np.clip(summed - np.repeat(np.r_[0, summed[ends[:-1]]], edges), 1, ONE)
+        within[ends] = ONE
+        begin, self.size = self.size, self.size + len(weights)
+        new = {"chance_to": np.repeat(np.arange(self.settled, self.settled + len(edges)), edges) * ONE + within,
+               "after": after, "emitted": emitted, "log_chance": np.log(np.maximum(chance, 1e-300))}
+        for name, values in new.items():
+            held = getattr(self, name)
+            if self.size > len(held):
+                room = np.full(self.size + self.size // 4, np.iinfo(np.int64).max if name == "chance_to" else 0, held.dtype)
+                room[:begin] = held[:begin]
+                setattr(self, name, room)
+                held = room
+            held[begin:self.size] = values
+        self.settled += len(edges)
+        self.fresh = array("d"), array("i"), array("i"), array("i")
 
     def edges_of(self, edge: int) -> range:
         """All edges that leave the same state as this one."""
         import numpy as np
 
-        return range(*np.searchsorted(self.owner, [self.owner[edge], self.owner[edge] + 1]).tolist())
+        state = (int(self.chance_to[edge]) - 1) // ONE
+        return range(*np.searchsorted(self.chance_to, [state * ONE, (state + 1) * ONE], "right").tolist())
 
     def walk(self, starts, seeds):
         """Random edges from each start to the end of its unit, flat, and the number of edges of each."""
@@ -173,8 +183,7 @@ class Lattice(dict):
         state, active, steps, counts = starts.copy(), np.flatnonzero(starts), [], np.zeros(len(starts), np.int64)
         while len(active):
             here = state[active]
-            edge = np.searchsorted(self.chance_to, here + uniform(seeds[active], len(steps)), "right")
-            edge = np.minimum(edge, len(self.chance_to) - 1)
+            edge = np.searchsorted(self.chance_to, here * ONE + (uniform(seeds[active], len(steps)) * ONE).astype(np.int64), "right")
             steps.append((active, edge))
             counts[active] += 1
             state[active] = self.after[edge]
@@ -310,18 +319,21 @@ def sampled_segmentations(docs: DataFrame, model_path: str, samples: int = SAMPL
     def sampled(batches):
         import numpy as np
         import pyarrow as pa
+        import pyarrow.compute as pc
 
         lattice = load_lattice(model_path)
         for batch in batches:
-            ids, seeds, texts = (c.to_pylist() for c in batch.columns)
+            ids, seeds = (c.to_pylist() for c in batch.columns[:2])
+            sizes = pc.fill_null(pc.utf8_length(batch.column(2)), 0).to_pylist()
             begin = 0
-            while begin < len(texts):
+            while begin < len(ids):
                 end, chars = begin, 0
-                while end < len(texts) and (end == begin or chars + len(texts[end] or "") <= GROUP_CHARS):
-                    chars, end = chars + len(texts[end] or ""), end + 1
+                while end < len(ids) and (end == begin or chars + sizes[end] <= GROUP_CHARS):
+                    chars, end = chars + sizes[end], end + 1
                 if len(lattice.sums) > MAX_STATES:
                     lattice.reset()
-                found = sample_group(lattice, [t or "" for t in texts[begin:end]], [s & (1 << 64) - 1 for s in seeds[begin:end]], samples)
+                texts = [t or "" for t in batch.column(2).slice(begin, end - begin).to_pylist()]
+                found = sample_group(lattice, texts, [s & (1 << 64) - 1 for s in seeds[begin:end]], samples)
                 rows = [(i, n, *row) for i, each in zip(ids[begin:end], found) for n, row in enumerate(each)]
                 doc, number, pieces, log_prob, inclusion = zip(*rows)
                 offsets = np.cumsum([0, *map(len, pieces)]).astype(np.int32)
