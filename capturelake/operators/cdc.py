@@ -48,12 +48,12 @@ AUDIT_COLUMNS = ("isDeleted", "audit_eventhub_SequenceNumber", "audit_eventhub_O
 CAPTURE_FIELDS = ("capture_file", "SequenceNumber", "Offset", "EnqueuedTimeUtc")
 
 
-def parse_envelope(capture: DataFrame, keep_body: bool = False) -> DataFrame:
+def parse_envelope(capture: DataFrame, keep_body: bool = False, keep_digest: bool = False) -> DataFrame:
     """Every capture record with its body status and envelope fields (NULL where absent).
 
     Columns: capture fields, ``body_status``, ``data`` (image map), ``schema_table``,
     ``before_image`` (image map; NULL unless ``beforeData`` is an object), the five header fields (``timestamp`` as
-    ``msg_timestamp``) and ``has_before_data``.
+    ``msg_timestamp``) and ``has_before_data``; on request the text ``body`` and ``body_digest``, the SHA-256 of its bytes.
     """
     text = F.col("Body").cast("string")
     texts = capture.select(*CAPTURE_FIELDS, "Body", text.alias("body_text"), has_decimals(text).alias("decimals"))
@@ -70,7 +70,7 @@ def parse_envelope(capture: DataFrame, keep_body: bool = False) -> DataFrame:
 
     data, before = image("data"), image("beforeData")
     heads = [head(h).alias("msg_timestamp" if h == "timestamp" else h) for h in HEADER_FIELDS]
-    extra = [F.col("body_text").alias("body")] if keep_body else []
+    extra = [F.col("body_text").alias("body")] * keep_body + [F.sha2("Body", 256).alias("body_digest")] * keep_digest
     return staged.select(
         *CAPTURE_FIELDS, *extra,
         body_status(F.col("Body"), F.col("body_text"), F.col("env")).alias("body_status"),

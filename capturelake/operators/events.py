@@ -134,6 +134,7 @@ def typed_events(parsed: DataFrame) -> DataFrame:
         s(key("page_type")).alias("page_type"),
         s(key("dom.pathname")).alias("pathname"),
         s(key("dom.referrer")).alias("referrer"),
+        s(key("dom.query_string")).alias("query_string"),
         s(key("page_name_hier")).alias("page_name_hier"),
         s(key("channel")).alias("channel"),
         s(key("member_id_hash")).alias("member_id_hash"),

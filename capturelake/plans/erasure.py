@@ -8,7 +8,7 @@ kept of a partition is staged first, so a stop never loses rows, and a second ru
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capturelake.operators import state
@@ -29,17 +29,12 @@ def deleted_keys(messages: DataFrame, key_column: str) -> DataFrame:
     return last.where((F.col("last.operation") == "DELETE") & F.col("_key").isNotNull()).select(F.col("_key").alias("erased"))
 
 
-def erase(sink: TableSink, table: str, column: str, keys: DataFrame, stage: str) -> tuple[int, int]:
-    """Remove the rows of a table whose ``column`` is among ``keys.erased``; return rows before and rows erased.
+def remove_rows(sink: TableSink, table: str, found: DataFrame, matches: Column, stage: str) -> int:
+    """Remove the rows of a table that match a row of ``found``; return how many went.
 
-    A table without the column is left alone. ``stage`` is a new folder for what the rewritten partitions keep.
+    ``stage`` is a new folder for what the rewritten partitions keep.
     """
-    rows = sink.read(table)
-    before = rows.count()
-    if column not in rows.columns:
-        return before, 0
-    found = broadcast_if_small(keys)
-    matches = F.col(column) == F.col("erased")
+    rows, found = sink.read(table), broadcast_if_small(found)
     hit = {r[LOAD_SLICE]: r["count"] for r in rows.join(found, matches, "left_semi").groupBy(LOAD_SLICE).count().collect()}
     if hit:
         kept = rows.where(F.col(LOAD_SLICE).isin(*hit)).join(found, matches, "left_anti")
@@ -49,7 +44,19 @@ def erase(sink: TableSink, table: str, column: str, keys: DataFrame, stage: str)
         left = {r[0] for r in kept.select(LOAD_SLICE).distinct().collect()}
         for load in sorted(set(hit) - left):
             sink.empty_partition(table, LOAD_SLICE, load)
-    return before, sum(hit.values())
+    return sum(hit.values())
+
+
+def erase(sink: TableSink, table: str, column: str, keys: DataFrame, stage: str) -> tuple[int, int]:
+    """Remove the rows of a table whose ``column`` is among ``keys.erased``; return rows before and rows erased.
+
+    A table without the column is left alone. ``stage`` is a new folder for what the rewritten partitions keep.
+    """
+    rows = sink.read(table)
+    before = rows.count()
+    if column not in rows.columns:
+        return before, 0
+    return before, remove_rows(sink, table, keys, F.col(column) == F.col("erased"), stage)
 
 
 def cdc_erase_deleted_members(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from capturelake.functions.paths import enqueued_time
 from capturelake.operators import events, sequences
 from capturelake.operators.small import broadcast_if_small
 from capturelake.plans import common
+from capturelake.session import checkpoint_root
 
 SESSION = ["visitor_id", "session_id"]
 
@@ -214,6 +215,36 @@ def event_product_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("event_name") == "join_submit", 1)).alias("joins"))
 
 
+def event_campaign_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joins credited to the campaigns that each visitor touched last and first before, with touches and visitors.
+
+    A touch is an event whose page address names a campaign; joins without an earlier touch go to '(none)'.
+    Visitors are split along time, so one with very many events is spread over tasks.
+    """
+    checkpoint_root(spark)
+    campaign = F.nullif(F.regexp_extract("query_string", "(?:^|&)utm_campaign=([^&]*)", 1), F.lit(""))
+    joined = F.col("event_name").eqNullSafe("join_submit")
+    seen = common.distinct_web_events(spark, tables_dir).where(events.non_empty("visitor_id")).select(
+        "visitor_id", "event_time", "event_uuid", campaign.alias("campaign"), joined.alias("joined")) \
+        .where("joined or campaign is not null") \
+        .withColumn("touch", F.when(F.col("campaign").isNotNull(), F.struct("event_time", "event_uuid", "campaign"))).checkpoint()
+    earlier = sequences.max_before(seen, ["visitor_id"], ["event_time", "event_uuid"], sequences.hour_chunk("event_time"), "touch")
+    last = F.coalesce("touch", "max_before")["campaign"]
+    # Joins are counted per visitor and campaign before they meet the visitor's first touch.
+    credited = earlier.where("joined").groupBy("visitor_id", last.alias("last")).agg(F.count("*").alias("joins"))
+    first = seen.groupBy("visitor_id").agg(F.min("touch")["campaign"].alias("first"))
+    both = credited.join(first, "visitor_id").withColumn("first", F.when(F.col("last").isNotNull(), F.col("first")))
+    none, zero = F.lit("(none)"), F.lit(0).cast("long")
+    touches = seen.where("campaign is not null").groupBy("campaign", "visitor_id").agg(F.count("*").alias("n")) \
+        .groupBy("campaign").agg(F.sum("n").alias("touches"), F.count("*").alias("visitors"))
+    parts = [touches.select("campaign", "touches", "visitors", zero.alias("last_touch_joins"), zero.alias("first_touch_joins"))]
+    for credit in ("last", "first"):
+        counts = [F.col("joins").alias(f"{c}_touch_joins") if c == credit else zero.alias(f"{c}_touch_joins") for c in ("last", "first")]
+        parts.append(both.select(F.coalesce(credit, none).alias("campaign"), zero.alias("touches"), zero.alias("visitors"), *counts))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("campaign").agg(
+        *[F.sum(c).alias(c) for c in ("touches", "visitors", "last_touch_joins", "first_touch_joins")])
+
+
 def event_referrer_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page views and visitors per referring host."""
     pv = _page_views(spark, tables_dir)

@@ -47,10 +47,10 @@ def read_capture_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*CAPTURE_COLUMNS)
 
 
-def scan_avro(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
+def scan_avro(spark: SparkSession, root: str, pattern: str | None = None, fields: tuple[str, ...] = CAPTURE_COLUMNS[1:]) -> DataFrame:
     """Read Avro capture files below ``root`` at any depth (or those matching ``pattern``).
 
-    ``capture_file`` is each record's file path relative to the root.
+    ``capture_file`` is each record's file path relative to the root; ``fields`` may be ``("*",)``.
     """
     root = root.rstrip("/")
     reader = spark.read.format(avro_format(spark))
@@ -62,7 +62,7 @@ def scan_avro(spark: SparkSession, root: str, pattern: str | None = None) -> Dat
     qualified = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(jpath).toUri().getPath()
     # The file path column is a URI; keep what follows the root's path.
     rel = F.substring_index(F.col("_metadata.file_path"), qualified.rstrip("/") + "/", -1)
-    return df.select(rel.alias("capture_file"), *CAPTURE_COLUMNS[1:])
+    return df.select(rel.alias("capture_file"), *fields)
 
 
 def _existing_root(spark: SparkSession, root: str):

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+from helpers import capture_df, capture_rows, catalog_df
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -35,3 +37,15 @@ def sf001(data_dir):
 @pytest.fixture(scope="session")
 def sf01(data_dir):
     return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.fixture
+def tables(spark):
+    """Writes capture records and a catalog as a folder of tables."""
+    def write(bodies, feeds):
+        folder = tempfile.mkdtemp()
+        hours = [capture_rows([b], f"2024/01/01/{10 + i % 3}", start=i + 1) for i, b in enumerate(bodies)]
+        capture_df(spark, [r for rows in hours for r in rows]).write.parquet(f"{folder}/cdc_capture.parquet")
+        catalog_df(spark, feeds).write.parquet(f"{folder}/feed_catalog.parquet")
+        return folder
+    return write

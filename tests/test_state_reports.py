@@ -3,25 +3,10 @@
 import random
 import tempfile
 
-import pytest
-
 from capturelake.plans import erasure, state_reports
 from capturelake.plans.cdc_jobs import backfill
 from capturelake.sinks.tables import TableSink
-from helpers import capture_df, capture_rows, catalog_df, change
-
-
-@pytest.fixture
-def tables(spark):
-    """Writes capture records and a catalog as a folder of tables."""
-    def write(bodies, feeds):
-        folder = tempfile.mkdtemp()
-        hours = [capture_rows([b], f"2024/01/01/{10 + i % 3}", start=i + 1) for i, b in enumerate(bodies)]
-        capture_df(spark, [r for rows in hours for r in rows]).write.parquet(f"{folder}/cdc_capture.parquet")
-        catalog_df(spark, feeds).write.parquet(f"{folder}/feed_catalog.parquet")
-        return folder
-    return write
-
+from helpers import change
 
 FEEDS = [("M", "m.log", False, [("MEMBER_ID", False), ("N", False)]),
          ("P", "p.log", False, [("POLICY_ID", False), ("MEMBER_ID", False), ("PRODUCT_CODE", False)]),
