@@ -11,19 +11,19 @@ its own output instead of adding it again.
   staged rows of every hour at or after its last refresh hour, rewriting only touched hours.
 * :func:`current_state_stream` merges each batch's changes into a keyed state table.
 * :func:`windowed_counts`, :func:`session_windows` and :func:`dedup_events` are event-time
-  operators with a watermark that bounds their state.
+  operators with a watermark that bounds their state. Windows that are still open when a stream
+  stops are read from its state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capturelake.functions import paths
 from capturelake.operators import cdc, events
 from capturelake.operators.keyed_state import KeyedState
-from capturelake.sinks.ledger import Ledger
 from capturelake.sinks.tables import TableSink
 from capturelake.sources import capture, catalog
 
@@ -155,19 +155,37 @@ def _timed_events(stream: DataFrame) -> DataFrame:
 
 
 def windowed_counts(stream: DataFrame, watermark: str = "49 hours", width: str = "10 minutes") -> DataFrame:
-    """Records and page views per event-time window; state older than the watermark is dropped."""
+    """Records and page views per event-time window, for append mode: a window comes out once the watermark passes it."""
     ev = _timed_events(stream).withWatermark("event_time", watermark)
     return ev.groupBy(F.window("event_time", width).alias("w")).agg(
         F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("event_name") == "view", 1)).alias("page_views")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records", "page_views")
 
 
-def session_windows(stream: DataFrame, watermark: str = "49 hours", gap: str = "30 minutes") -> DataFrame:
-    """Visitor activity sessions closed after ``gap`` without events."""
+def open_windowed_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The windows that :func:`windowed_counts` has not put out yet, from the state of its stopped stream."""
+    counts = F.col("value").cast("struct<records:bigint,page_views:bigint>")
+    return spark.read.format("statestore").load(checkpoint).select(
+        F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"), counts.alias("c")
+    ).select("window_start", "window_end", "c.*")
+
+
+def _session_bounds(window: str) -> list[Column]:
+    """Start and end of a session. Spark adds an event to a session that ends where the event starts, so the gap is a microsecond short."""
+    return [F.col(f"{window}.start").alias("session_start"), F.timestamp_micros(F.unix_micros(f"{window}.end") + 1).alias("session_end")]
+
+
+def session_windows(stream: DataFrame, watermark: str = "49 hours", gap_minutes: int = 30) -> DataFrame:
+    """Visitor activity sessions, for append mode: a session comes out once the watermark passes its end."""
     ev = _timed_events(stream).where(events.non_empty("visitor_id")).withWatermark("event_time", watermark)
-    return ev.groupBy("visitor_id", F.session_window("event_time", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("records")
-    ).select("visitor_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "records")
+    return ev.groupBy("visitor_id", F.session_window("event_time", f"{gap_minutes} minutes -1 microseconds").alias("s")).agg(
+        F.count(F.lit(1)).alias("records")).select("visitor_id", *_session_bounds("s"), "records")
+
+
+def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The sessions that :func:`session_windows` has not put out yet, from the state of its stopped stream."""
+    return spark.read.format("statestore").load(checkpoint).select(
+        "key.visitor_id", *_session_bounds("value.session_window"), F.col("value.count").alias("records"))
 
 
 def dedup_events(stream: DataFrame, watermark: str = "49 hours") -> DataFrame:
@@ -176,93 +194,8 @@ def dedup_events(stream: DataFrame, watermark: str = "49 hours") -> DataFrame:
     return ev.dropDuplicatesWithinWatermark(["event_uuid"]).select("event_uuid", "event_time", "visitor_id")
 
 
-def keyed_updates_writer(result: DataFrame, out_dir: str):
-    """Write each batch's updated rows to its own folder; a replayed batch replaces its folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-    return result.writeStream.outputMode("update").foreachBatch(write)
-
-
-def latest_updates(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The newest version of every key among all written batches."""
-    df = spark.read.parquet(out_dir)
-    value_cols = [c for c in df.columns if c not in keys and c not in ("_batch", "batch")]
-    best = df.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("batch")).alias("v"))
-    return best.select(*keys, "v.*")
-
-
 def appended_writer(result: DataFrame, out_dir: str, mode: str = "append"):
     """Write each batch's output rows to the batch's own folder (replaced on replay)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
     return result.writeStream.outputMode(mode).foreachBatch(write)
-
-
-def sessionize(intervals: DataFrame, gap_seconds: int) -> DataFrame:
-    """Merge per-visitor intervals (``start``, ``last``, ``records``) closer than the gap.
-
-    Intervals are single events or already-merged sessions; ordered by start, an interval starts
-    a new session when it begins at least ``gap_seconds`` after the latest end seen before it.
-    """
-    from capturelake.operators import sequences
-    day = F.date_trunc("day", "start")
-    o = intervals.withColumn("_neg", -F.unix_micros("last"))
-    prev = sequences.max_before(o, ["visitor_id"], ["start", "_neg"], day, "last")
-    gap = F.lit(gap_seconds * 1_000_000)
-    starts = prev.withColumn("fs", F.when(F.col("max_before").isNull()
-                                          | (F.unix_micros("start") - F.unix_micros("max_before") >= gap),
-                                          F.col("start"))).drop("max_before")
-    keyed = sequences.max_before(starts, ["visitor_id"], ["start", "_neg"], day, "fs")
-    key = F.coalesce("fs", "max_before").alias("_session")
-    return keyed.groupBy("visitor_id", key).agg(
-        F.min("start").alias("start"), F.max("last").alias("last"), F.sum("records").alias("records")
-    ).drop("_session")
-
-
-def session_stream(stream: DataFrame, state_root: str, out_dir: str, gap_seconds: int = 1800,
-                   watermark_seconds: int = 49 * 3600):
-    """A writer that builds visitor sessions, emitting each once the watermark closes it.
-
-    Open sessions and the latest event time seen are kept as a versioned state per batch, so a
-    restart resumes from the last finished batch and a replayed batch recomputes the same output.
-    """
-    spark = stream.sparkSession
-    ledger = Ledger(spark, f"{state_root}/ledger")
-    empty = "visitor_id string, start timestamp, last timestamp, records bigint"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        label = f"{batch_id:08d}"
-        if ledger.is_done("sessions", label):
-            return
-        done = ledger.done_items("sessions")
-        prior = spark.read.parquet(f"{state_root}/open/{done[-1]}") if done else spark.createDataFrame([], empty)
-        seen = spark.read.parquet(f"{state_root}/seen/{done[-1]}").first()["t"] if done else None
-        ev = _timed_events(batch).where(events.non_empty("visitor_id")).select(
-            "visitor_id", F.col("event_time").alias("start"), F.col("event_time").alias("last"),
-            F.lit(1).cast("long").alias("records")).where("start IS NOT NULL")
-        top = ev.agg(F.max("start").alias("t")).first()["t"]
-        seen = max([t for t in (seen, top) if t is not None], default=None)
-        merged = sessionize(prior.unionByName(ev), gap_seconds).persist()
-        if seen is not None:
-            wm = F.lit(seen) - F.expr(f"INTERVAL {watermark_seconds} SECONDS")
-            closed = F.col("last") + F.expr(f"INTERVAL {gap_seconds} SECONDS") <= wm
-        else:
-            closed = F.lit(False)
-        merged.where(closed).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-        merged.where(~closed).write.mode("overwrite").parquet(f"{state_root}/open/{label}")
-        spark.createDataFrame([(seen,)], "t timestamp").write.mode("overwrite").parquet(f"{state_root}/seen/{label}")
-        merged.unpersist()
-        ledger.mark_done("sessions", label)
-
-    return stream.writeStream.foreachBatch(write)
-
-
-def final_sessions(spark: SparkSession, state_root: str, out_dir: str, gap_seconds: int = 1800) -> DataFrame:
-    """Closed sessions plus those still open when the bounded stream ended."""
-    done = Ledger(spark, f"{state_root}/ledger").done_items("sessions")
-    empty = "visitor_id string, start timestamp, last timestamp, records bigint"
-    closed = spark.read.parquet(out_dir).drop("batch") if done else spark.createDataFrame([], empty)
-    open_ = spark.read.parquet(f"{state_root}/open/{done[-1]}") if done else spark.createDataFrame([], empty)
-    both = closed.unionByName(open_)
-    return both.select("visitor_id", F.col("start").alias("session_start"),
-                       (F.col("last") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"), "records")
