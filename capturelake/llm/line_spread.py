@@ -11,20 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capturelake.llm.rows import keyed, lines_of_unlike_documents, read_table, row_key, saved
+from capturelake.llm.rows import by_key, keyed, lines_of_unlike_documents, read_table, row_key, saved
 
 MIN_SITES = 8
-#: Shorter lines are ordinary short sentences or list marks.
-MIN_LINE_CHARS = 12
 SKETCH_LG_BUCKETS = 10
 #: Estimates within this share of the limit are replaced by exact counts; over four standard errors.
 NEAR = 0.15
 
 
 def line_hash(line: Column) -> Column:
-    """Hash of a line in lower case without outer spaces; null for short lines."""
+    """Hash of a line in lower case without outer spaces; null for blank lines."""
     plain = F.lower(F.trim(line))
-    return F.when(F.length(plain) >= MIN_LINE_CHARS, F.xxhash64(plain))
+    return F.when(plain != "", F.xxhash64(plain))
 
 
 def spread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -36,10 +34,10 @@ def spread_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LG_BUCKETS)))
     wide = saved(lines.groupBy("line").agg(sites.alias("sites")).where(F.col("sites") >= min_sites * (1 - NEAR))
                  .select("line", (F.col("sites") > min_sites * (1 + NEAR)).alias("clear")))
-    exact = lines.join(wide.where("not clear"), "line").groupBy("line", "site").agg(F.count("*")) \
+    exact = lines.join(by_key(wide.where("not clear")), "line").groupBy("line", "site").agg(F.count("*")) \
         .groupBy("line").agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites)
     spread = wide.where("clear").select("line").unionByName(exact.select("line"))
-    return saved(lines_of_unlike_documents(docs, min_sites).join(spread, "line"))
+    return lines_of_unlike_documents(docs, min_sites).join(spread, "line")
 
 
 def without_spread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
@@ -51,7 +49,7 @@ def without_spread_lines(docs: DataFrame, site: str = "source", min_sites: int =
     hashes = F.array_distinct(F.filter(F.transform(F.split("text", "\n", -1), line_hash), lambda h: h.isNotNull()))
     lines = saved(docs.select(row_key(site).alias("key"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
                               hashes.alias("own")))
-    found = lines.select("key", F.explode("own").alias("line")).join(spread_lines(lines, min_sites), "line") \
+    found = lines.select("key", F.explode("own").alias("line")).join(by_key(spread_lines(lines, min_sites)), "line") \
         .groupBy("key").agg(F.collect_set("line").alias("boilerplate"))
     parts = F.split("row.text", "\n", -1)
     stay = F.filter(parts, lambda line: ~F.coalesce(F.array_contains("boilerplate", line_hash(line)), F.lit(False)))

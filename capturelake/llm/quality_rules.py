@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from capturelake.llm.rows import keyed, lines_of_unlike_documents, read_table, row_key, saved
+from capturelake.llm.rows import by_key, keyed, lines_of_unlike_documents, read_table, row_key, saved
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -91,7 +91,7 @@ def quality_verdicts(docs: DataFrame, host: str = "source", max_documents: int =
     """
     measured = saved(document_measures(docs, host))
     lines = measured.select("key", "host", F.posexplode("lines").alias("number", "line")).where("line is not null")
-    removed = lines.join(boilerplate_lines(measured, max_documents), ["host", "line"]) \
+    removed = lines.join(by_key(boilerplate_lines(measured, max_documents)), ["host", "line"]) \
         .groupBy("key").agg(F.collect_set("number").alias("removed_lines"))
     lost = F.aggregate("removed_lines", F.lit(0), lambda n, i: n + F.col("line_words")[i])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from capturelake.operators.small import broadcast_if_small
 from capturelake.session import checkpoint_root, table_path
 
 
@@ -30,7 +31,7 @@ def lines_of_unlike_documents(docs: DataFrame, at_least: int, *group: str) -> Da
     """
     contents = saved(docs.groupBy(*group, F.xxhash64(F.array_sort("own")).alias("content")).agg(F.first("own").alias("own")))
     each = contents.select(*group, "content", F.explode("own").alias("line"))
-    common = each.groupBy(*group, "line").agg(F.count("*").alias("n")).where(F.col("n") >= at_least)
+    common = by_key(each.groupBy(*group, "line").agg(F.count("*").alias("n")).where(F.col("n") >= at_least))
     held = each.join(common, [*group, "line"]).groupBy(*group, "content").agg(F.collect_list(F.struct("n", "line")).alias("common"))
     told = F.coalesce(F.array_min(F.array_except("own", "common.line")), F.array_min("common")["line"])
     beside = contents.join(held, [*group, "content"]).select(*group, told.alias("told"), F.explode("common.line").alias("line"))
@@ -46,3 +47,12 @@ def saved(df: DataFrame) -> DataFrame:
     """The frame written to the shared checkpoint folder and read back from there."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def by_key(counted: DataFrame) -> DataFrame:
+    """An aggregate, saved for joining rows with it on its own keys, of which one may hold most of the rows.
+
+    Few rows are broadcast. More are dealt out evenly: with their partitioning by key gone, Spark shuffles both
+    sides and can split the rows of a very common key over several tasks.
+    """
+    return broadcast_if_small(saved(counted.hint("rebalance")))

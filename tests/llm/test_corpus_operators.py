@@ -74,6 +74,20 @@ def test_lines_shared_by_sites_go(spark, odd_docs, no_docs):
     assert line_spread.without_spread_lines(no_docs).count() == 0
 
 
+def test_short_lines_go_by_their_spread_alone(spark):
+    rng = np.random.default_rng(7)
+    # Lines of one or two characters on few to many sites, one of them in most documents.
+    rows = [(i, "\n".join([f"own line {i}", *(f"{x}" for x in range(60) if x == 7 or rng.random() < x / 300), " "]), f"s{rng.integers(12)}") for i in range(120)]
+    sites = {}
+    for _, text, site in rows:
+        for line in text.split("\n"):
+            sites.setdefault(line.strip(), set()).add(site)
+    wide = {line for line, at in sites.items() if line and len(at) >= line_spread.MIN_SITES}
+    assert 0 < len(wide) < 60
+    got = line_spread.without_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).select("row.*").collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {i: "\n".join(x for x in text.split("\n") if x.strip() not in wide) for i, text, _ in rows}
+
+
 def test_shared_lines_go_beside_many_copies(spark):
     rows = [(i, f"Shared notice of many sites\nown text number {i} of this page", f"site{i % 20}") for i in range(40)]
     rows += [(100 + i, "Shared notice of many sites\na copied page of text", f"site{i % 20}") for i in range(90)]
