@@ -37,12 +37,19 @@ AVRO_CAPTURE_SCHEMA = T.StructType([
 LOAD_SLICE = "load_slice"
 
 
-def capture_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Capture records of every Avro file below ``root`` as a stream, with ``capture_file``."""
+def capture_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                   max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Capture records of every Avro file below ``root`` as a stream, with ``capture_file``.
+
+    A batch takes as many files as one of the two limits allows. Every batch has a fixed cost, and capture files may be
+    tiny, so catching up on an archive takes far fewer batches with a limit in bytes.
+    """
     reader = spark.readStream.format(capture.avro_format(spark)).schema(AVRO_CAPTURE_SCHEMA) \
         .option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     df = reader.load(root.rstrip("/"))
     rel = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}/[^/]+/[^/]+)$", 1)
     return df.select(rel.alias("capture_file"), "SequenceNumber", "Offset", "EnqueuedTimeUtc", "Body")

@@ -34,6 +34,19 @@ def test_every_batch_of_the_event_stream_stays(spark):
     assert sorted(r["page_name"] for r in rows) == sorted(f"p{m}-{i}" for m in range(6) for i in range(3))
 
 
+def test_a_restarted_stream_catches_up_in_one_batch_when_limited_by_bytes(spark):
+    root = tempfile.mkdtemp()
+    write_archive(spark, f"{root}/archive", [[{"event_name": "view", "page_name": f"p{minute}"}] for minute in range(7)])
+    sink = TableSink(spark, f"{root}/warehouse", "_catch_up")
+
+    def writer(**limit):
+        return streams.wide_table_stream(streams.capture_stream(spark, f"{root}/archive", **limit), sink, "web.page_events", f"{root}/quarantine")
+    streams.run(writer(max_files_per_trigger=3), f"{root}/checkpoint", available_now=False, max_batches=1)
+    streams.run(writer(max_bytes_per_trigger=1 << 20), f"{root}/checkpoint")
+    assert sorted(r["page_name"] for r in event_jobs.table_rows(sink, "web.page_events").collect()) == [f"p{m}" for m in range(7)]
+    assert len([c for c in os.listdir(f"{root}/checkpoint/commits") if c.isdigit()]) <= 3
+
+
 def test_windows_close_at_the_watermark_and_open_ones_are_in_the_state(spark):
     rng, root, start = random.Random(6), tempfile.mkdtemp(), datetime(2024, 1, 1)
     files = []
