@@ -43,8 +43,6 @@ MAIL_WORDS = r"(?i)\b(?:e-?mail|mail|contact|write)\b"
 OTHER_NUMBERS = r"(?i)(?:\b(?:isbn|issn|doi|id|version|order|pages?|volume|vol|table|figure|total|size|price|between|from|about)[ :.]*|[=/#$€£_a-z-])$"
 OTHER_TOKENS = r"(?i)(?:sha|md5|hash|digest|checksum|commit|integrity|uuid|base64|href|src|url)[^ ]{0,8}[ :=,\"']*$"
 DATE_OR_DECIMAL = r"^(?:(?:19|20)[0-9]{2}[-/. ][01]?[0-9][-/. ]|[0-9]{1,2}[-/. ][0-9]{1,2}[-/. ](?:19|20)[0-9]{2}|[0-9]+\.[0-9]+$)"
-#: Bound on the proposals that the trees are trained and calibrated on.
-TRAINING_PROPOSALS = 20_000
 MIN_PRECISION = 0.95
 CONTEXT = 24
 SPANS = "array<struct<kind:string,start:int,end:int,match:string>>"
@@ -179,18 +177,23 @@ def added_spans(found: DataFrame) -> DataFrame:
 
 
 def accepted_by_trees(described: DataFrame) -> DataFrame | None:
-    """Those unsettled proposals that trees trained on the settled ones accept; None where these cannot teach any."""
-    drawn = saved(described.where("label is not null").orderBy("draw", "key", "p.start", "p.kind").limit(TRAINING_PROPOSALS))
-    training = drawn.where(F.pmod("draw", F.lit(4)) != 0)
+    """Those unsettled proposals that trees trained on the settled ones accept; None where these cannot teach any.
+
+    Three in four of all settled proposals train the trees and the others set the thresholds. Proposals that look
+    alike to the trees are one row, weighted by their number.
+    """
+    settled = saved(described.where("label is not null").groupBy(
+        F.col("p.kind").alias("kind"), "label", "features", (F.pmod("draw", F.lit(4)) == 0).alias("held")).agg(F.count("*").cast("double").alias("n")))
+    training = settled.where("not held")
     if training.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(training)
+    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1, weightCol="n").fit(training)
     chance = vector_to_array("probability")[1]
-    held = model.transform(drawn.where(F.pmod("draw", F.lit(4)) == 0)).select("p.kind", "label", F.round(chance, 2).alias("chance"))
-    steps = held.groupBy("kind", "chance").agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("chance")).collect()
+    held = model.transform(settled.where("held")).select("kind", "label", "n", F.round(chance, 2).alias("chance"))
+    steps = held.groupBy("kind", "chance").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("chance")).collect()
     least: dict[str, float] = {}
     right: dict[str, float] = {}
-    total: dict[str, int] = {}
+    total: dict[str, float] = {}
     for r in steps:  # at most a hundred steps per kind
         right[r["kind"]], total[r["kind"]] = right.get(r["kind"], 0) + r["right"], total.get(r["kind"], 0) + r["n"]
         if r["chance"] >= 0.5 and right[r["kind"]] >= MIN_PRECISION * total[r["kind"]]:

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from capturelake.llm import licence_scan, line_spread, pii_spans, quality_rules
@@ -78,6 +79,15 @@ def test_hidden_personal_data_is_added(spark):
     assert got[7] == "Ask [EMAIL] or [PHONE] today. Items from 100 200 307 and order 7 1234 5678 99, x@y7 too."
 
 
+def test_trees_learn_from_every_settled_proposal(spark):
+    # Made-up proposals; those of personal data come last in the order of draws.
+    rows = spark.range(24_001).selectExpr(
+        "string(id) key", "struct('number' kind, int(id) start) p", "false covered", "id draw",
+        "case when id < 20000 then 0d when id < 24000 then 1d end label", "array(double(id >= 20000), double(id % 5)) numbers")
+    described = rows.withColumn("features", array_to_vector("numbers"))
+    assert [r["key"] for r in pii_spans.accepted_by_trees(described).collect()] == ["24000"]
+
+
 def plain_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(zip(words, words[1:], words[2:]))
