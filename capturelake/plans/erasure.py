@@ -16,7 +16,7 @@ from capturelake.operators.small import broadcast_if_small
 from capturelake.plans import common
 from capturelake.plans.cdc_jobs import LOAD_SLICE, backfill
 from capturelake.session import work_dir
-from capturelake.sinks.tables import TableSink
+from capturelake.sinks.tables import TableSink, by_partition
 
 MEMBER_FEED, MEMBER_ID = 0, "MEMBER_ID"
 QUARANTINE_TABLE = "quarantine.change_rows"
@@ -40,7 +40,7 @@ def remove_rows(sink: TableSink, table: str, found: DataFrame, matches: Column,
         kept = rows.where(F.col(LOAD_SLICE).isin(*hit)).join(found, matches, "left_anti")
         kept.write.parquet(stage)
         kept = sink.spark.read.schema(kept.schema).parquet(stage)
-        sink.replace_partitions(kept, table)
+        sink.replace_partitions(by_partition(kept, LOAD_SLICE), table)
         left = {r[0] for r in kept.select(LOAD_SLICE).distinct().collect()}
         for load in sorted(set(hit) - left):
             sink.empty_partition(table, LOAD_SLICE, load)

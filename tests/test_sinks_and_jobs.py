@@ -47,6 +47,14 @@ def test_backfill_in_one_pass_equals_hour_by_hour(spark):
     assert report["app.t_log"]["rows_in_target"] == 4 and report["app.t_log"]["deleted_rows"] == 2
 
 
+def test_backfill_writes_one_small_file_per_hour(spark):
+    bodies = [change("APP.T", "INSERT", {"K": i, "D": "x"}, seq=str(i)) for i in range(40)]
+    root = tempfile.mkdtemp()
+    records = capture_df(spark, capture_rows(bodies)).repartition(4)
+    cdc_jobs.backfill(spark, records, catalog_df(spark, FEEDS), TableSink(spark, f"{root}/w", "_few"), f"{root}/work")
+    assert len(list(pathlib.Path(root, "w").rglob("load_slice=*/*.parquet"))) == 1
+
+
 def test_slice_restart_writes_each_target_once(spark):
     records, cat = _archive(spark)
     root = tempfile.mkdtemp()
