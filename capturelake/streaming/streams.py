@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from capturelake.functions import paths
 from capturelake.operators import cdc, events
 from capturelake.operators.keyed_state import KeyedState
-from capturelake.sinks.tables import TableSink
+from capturelake.sinks.tables import TableSink, by_partition
 from capturelake.sources import capture, catalog
 
 AVRO_CAPTURE_SCHEMA = T.StructType([
@@ -137,8 +137,8 @@ def apply_hours(spark: SparkSession, staged_root: str, touched: list, feeds: dic
         mine = all_rows.where(F.col("feed_pos") == pos)
 
         def layout(part: DataFrame) -> DataFrame:
-            return part.select(*[F.col("values")[i].alias(c) for i, c in enumerate(feed.columns)],
-                               *cdc.AUDIT_COLUMNS, label.alias(LOAD_SLICE))
+            return by_partition(part.select(*[F.col("values")[i].alias(c) for i, c in enumerate(feed.columns)],
+                                            *cdc.AUDIT_COLUMNS, label.alias(LOAD_SLICE)), LOAD_SLICE)
         if cut is not None and cut in hours:
             sink.replace_table(layout(mine.where(F.col("slice_start") >= F.lit(cut))), feed.target_table)
         else:
