@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capturelake.functions import jsonvalues as jv
-from capturelake.operators import events
+from capturelake.operators import decode, events
 from capturelake.plans import common
 from capturelake.plans.cdc_jobs import LOAD_SLICE, slice_id
-from capturelake.session import checkpoint_root, ensure_utc, work_dir
+from capturelake.session import ensure_utc, work_dir
 from capturelake.sinks.ledger import Ledger
 from capturelake.sinks.tables import TableSink
 from capturelake.sources import capture
@@ -98,13 +98,13 @@ def event_backfill_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     root, sink = _parts(spark, "event-backfill")
     ensure_utc(spark)
-    parsed = events.parse_events(common.web_capture(spark, tables_dir))
+    web = common.web_capture(spark, tables_dir)
     day = F.to_date(F.try_to_timestamp(F.regexp_extract("capture_file", r"^[^/]+/([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1),
                                        F.lit("yyyy/MM/dd")))
-    checkpoint_root(spark)
-    parsed = parsed.withColumn("slice_day", day).where(F.col("slice_day").isNotNull()).checkpoint()  # parses each body once
-    events.quarantine(parsed).write.parquet(f"{root}/work/quarantine")
-    objs = events.with_written(parsed)
+    # Finding the few bad bodies takes a second, cheap look at each body; keeping the parsed ones would cost far more.
+    bad = events.quarantine(decode.with_body_status(web.where(day.isNotNull())))
+    bad.write.parquet(f"{root}/work/quarantine")
+    objs = events.with_written(events.parse_events(web).withColumn("slice_day", day).where(F.col("slice_day").isNotNull()))
     names = events.event_columns()[:-1]
     keyed = objs.select(*[events.default_value(k).alias(n) for k, n in zip(events.listed_keys(), names)],
                         F.col("body").alias("fullmsg"),
@@ -114,9 +114,9 @@ def event_backfill_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = table.groupBy(F.to_date(F.substring(LOAD_SLICE, 1, 8), "yyyyMMdd").alias("slice_day")).agg(
         F.count(F.lit(1)).alias("rows_written"),
         F.count(F.when(F.col("ut_visitor_id") == jv.EVENT_MARKER, 1)).alias("nv_visitor_rows"))
-    quarantined = parsed.where(F.col("body_status") != "object").groupBy("slice_day").agg(
+    quarantined = spark.read.schema(bad.schema).parquet(f"{root}/work/quarantine").groupBy(day.alias("slice_day")).agg(
         F.count(F.lit(1)).alias("quarantined"))
-    days = parsed.select("slice_day").distinct()
+    days = web.select(day.alias("slice_day")).where(F.col("slice_day").isNotNull()).distinct()
     return days.join(written, "slice_day", "left").join(quarantined, "slice_day", "left").select(
         "slice_day", F.coalesce("rows_written", F.lit(0)).alias("rows_written"),
         F.coalesce("quarantined", F.lit(0)).alias("quarantined"),

@@ -1,10 +1,14 @@
 """Plans stay in the JVM, parse each body once and read only the columns they need."""
 
+import pathlib
+
 import pytest
 
 from capturelake.plans import capture_reports as cap
 from capturelake.plans import cdc_reports as cr
+from capturelake.plans import event_jobs
 from capturelake.plans import event_reports as er
+from capturelake.session import checkpoint_root
 
 QUERIES = [cr.cdc_feed_change_rows, cr.cdc_current_state, cr.cdc_discover, er.event_sessions, er.event_funnel,
            cap.capture_sequence_gaps, cr.cdc_scd2_history]
@@ -26,3 +30,10 @@ def test_no_python_and_one_parse(spark, sf001, query):
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(cap.capture_sequence_gaps(spark, sf001))
     assert "Body" not in plan and "Properties" not in plan
+
+
+def test_event_backfill_keeps_no_copy_of_parsed_bodies(spark, sf001):
+    kept = lambda: set(pathlib.Path(checkpoint_root(spark)).glob("*/rdd-*"))
+    before = kept()
+    days = event_jobs.event_backfill_slices(spark, sf001).collect()
+    assert kept() == before and sum(r["rows_written"] for r in days) > 0
