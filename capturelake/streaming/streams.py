@@ -17,6 +17,9 @@ its own output instead of adding it again.
 
 from __future__ import annotations
 
+import time
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,6 +58,29 @@ def capture_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
     return df.select(rel.alias("capture_file"), "SequenceNumber", "Offset", "EnqueuedTimeUtc", "Body")
 
 
+#: Shuffle partitions of a stream for each core, at most.
+PARTITIONS_PER_CORE = 3
+
+
+@contextmanager
+def stream_settings(spark: SparkSession):
+    """Settings for streams that start and run meanwhile.
+
+    Spark does not merge small shuffle partitions in streams, and each one costs a task and, with state, a few files in
+    every batch. A batch also looks up its files in a job that by default has a task for every file.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    most = {"spark.sql.shuffle.partitions": PARTITIONS_PER_CORE * cores, "spark.sql.sources.parallelPartitionDiscovery.parallelism": 4 * cores}
+    old = {name: spark.conf.get(name) for name in most}
+    for name, limit in most.items():
+        spark.conf.set(name, str(min(int(old[name]), limit)))
+    try:
+        yield
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+
+
 def run(query_builder, checkpoint: str, available_now: bool = True, max_batches: int | None = None):
     """Start a stream writer, wait for it, and return the finished query.
 
@@ -63,14 +89,14 @@ def run(query_builder, checkpoint: str, available_now: bool = True, max_batches:
     writer = query_builder.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    q = writer.start()
-    if max_batches is None:
-        q.awaitTermination()
-    else:
-        import time
-        while q.isActive and (q.lastProgress is None or q.lastProgress["batchId"] + 1 < max_batches):
-            time.sleep(0.2)
-        q.stop()
+    with stream_settings(SparkSession.active()):
+        q = writer.start()
+        if max_batches is None:
+            q.awaitTermination()
+        else:
+            while q.isActive and (q.lastProgress is None or q.lastProgress["batchId"] + 1 < max_batches):
+                time.sleep(0.2)
+            q.stop()
     if q.exception() is not None:
         raise q.exception()
     return q

@@ -79,6 +79,22 @@ def test_windows_close_at_the_watermark_and_open_ones_are_in_the_state(spark):
     assert both(streams.session_windows, streams.open_sessions, "sessions") == sorted(map(tuple, sessions))
 
 
+def test_a_stream_keeps_its_state_in_few_partitions(spark):
+    root, name = tempfile.mkdtemp(), "spark.sql.shuffle.partitions"
+    write_archive(spark, f"{root}/archive", [[{"event_timestamp": "2024-01-01T10:00:00Z", "event_name": "view"}]])
+    before = spark.conf.get(name)
+    spark.conf.set(name, "60")
+    try:
+        counts = streams.windowed_counts(streams.capture_stream(spark, f"{root}/archive"))
+        streams.run(streams.appended_writer(counts, f"{root}/out"), f"{root}/checkpoint")
+        assert spark.conf.get(name) == "60"
+    finally:
+        spark.conf.set(name, before)
+    kept = [p for p in os.listdir(f"{root}/checkpoint/state/0") if p.isdigit()]
+    assert 0 < len(kept) <= streams.PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert [r["records"] for r in streams.open_windowed_counts(spark, f"{root}/checkpoint").collect()] == [1]
+
+
 def test_long_chain_is_one_component(spark):
     # The smallest node of each half lies in the middle of the chain, far from its ends.
     order = [*range(1000, 1150), 0, *range(2000, 2151)]
