@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from capturelake.functions import jsonvalues as jv
 from capturelake.functions import paths
 from capturelake.operators import cdc, events
 from capturelake.operators.keyed_state import KeyedState
@@ -184,7 +185,12 @@ def current_state_stream(stream: DataFrame, routes: DataFrame, key_column: str,
 # ---------------------------------------------------------------- event-time operators
 
 def _timed_events(stream: DataFrame) -> DataFrame:
-    return events.typed_events(events.parse_events(stream)).where(F.col("event_timestamp").isNotNull())
+    """Events with a time: ``event_uuid, event_time, event_name, visitor_id``. Parsing only their keys takes far less time than all."""
+    parsed = events.objects(events.parse_events(stream, ("event_name", "ut.visitor_id")))
+    text = {name: jv.json_string(events.key(key)) for name, key in (
+        ("event_uuid", "event_uuid"), ("event_time", "event_timestamp"), ("event_name", "event_name"), ("visitor_id", "ut.visitor_id"))}
+    return parsed.where(text["event_time"].isNotNull()).select(
+        *[(paths.iso_time(c) if name == "event_time" else c).alias(name) for name, c in text.items()])
 
 
 def windowed_counts(stream: DataFrame, watermark: str = "49 hours", width: str = "10 minutes") -> DataFrame:
