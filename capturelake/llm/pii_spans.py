@@ -5,7 +5,7 @@ always reported. Generators with high recall propose further spans: long number
 mail addresses, long tokens. Words beside a proposal settle some of them either way; so do the plain
 spans, rewritten as people write them to hide or shorten them (no ``+``, ``[at]``, ``[dot]``). From these
 gradient-boosted trees learn the formats, which leaves out the words that settled them, and score the
-proposals that nothing settles. Thresholds are calibrated per kind on held-out proposals. All steps
+proposals that nothing settles. Thresholds are calibrated per kind on proposals that the scoring trees have not seen. All steps
 are DataFrame functions and Spark's own model library.
 
 Patterns are written so that matching takes time in proportion to the text: a match can only start
@@ -14,7 +14,9 @@ where its run of characters starts, and repeated groups do not back off.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier
+import math
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -176,21 +178,33 @@ def added_spans(found: DataFrame) -> DataFrame:
     return accepted.groupBy("key").agg(F.collect_set("span").alias("added"))
 
 
+def trained_trees(settled: DataFrame) -> GBTClassificationModel | None:
+    """Trees trained on the settled proposals, each row standing for ``n`` alike; None where all have one label."""
+    seen = settled.agg(F.count("*").alias("rows"), F.countDistinct("label").alias("labels")).first()
+    if seen["labels"] < 2:
+        return None
+    # Below the square of this number of bins, Spark finds the places to split at on all rows.
+    bins = max(32, math.isqrt(seen["rows"]) + 1)
+    return GBTClassifier(maxIter=10, maxDepth=3, seed=1, weightCol="n", maxBins=bins).fit(settled)
+
+
 def accepted_by_trees(described: DataFrame) -> DataFrame | None:
     """Those unsettled proposals that trees trained on the settled ones accept; None where these cannot teach any.
 
-    Three in four of all settled proposals train the trees and the others set the thresholds. Proposals that look
-    alike to the trees are one row, weighted by their number.
+    All settled proposals train the trees, and all set the thresholds: for these, each half is scored by trees that were
+    trained on the other one. Proposals that look alike to the trees are one row, weighted by their number.
     """
     settled = saved(described.where("label is not null").groupBy(
-        F.col("p.kind").alias("kind"), "label", "features", (F.pmod("draw", F.lit(4)) == 0).alias("held")).agg(F.count("*").cast("double").alias("n")))
-    training = settled.where("not held")
-    if training.select("label").distinct().count() < 2:
+        F.col("p.kind").alias("kind"), "label", "features", F.pmod("draw", F.lit(2)).alias("half")).agg(F.count("*").cast("double").alias("n")))
+    halves = [trained_trees(settled.where(F.col("half") == half)) for half in (0, 1)]
+    model = trained_trees(settled)
+    if model is None or None in halves:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1, weightCol="n").fit(training)
     chance = vector_to_array("probability")[1]
-    held = model.transform(settled.where("held")).select("kind", "label", "n", F.round(chance, 2).alias("chance"))
-    steps = held.groupBy("kind", "chance").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("chance")).collect()
+    scored = [trees.transform(settled.where(F.col("half") != half)).select("kind", "label", "n", F.round(chance, 2).alias("chance"))
+              for half, trees in enumerate(halves)]
+    steps = scored[0].unionByName(scored[1]).groupBy("kind", "chance").agg(
+        F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy(F.desc("chance")).collect()
     least: dict[str, float] = {}
     right: dict[str, float] = {}
     total: dict[str, float] = {}

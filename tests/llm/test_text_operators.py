@@ -88,6 +88,16 @@ def test_trees_learn_from_every_settled_proposal(spark):
     assert [r["key"] for r in pii_spans.accepted_by_trees(described).collect()] == ["24000"]
 
 
+def test_every_settled_proposal_sets_the_thresholds(spark):
+    # Made-up proposals that look alike: every fourth draw is right, of the others two in three.
+    rows = spark.range(12_001).selectExpr(
+        "string(id) key", "struct('number' kind, int(id) start) p", "false covered", "id draw",
+        "case when id = 12000 then null when id % 4 = 0 or id % 3 > 0 then 1d else 0d end label", "array(1d) numbers")
+    described = rows.withColumn("features", array_to_vector("numbers"))
+    accepted = pii_spans.accepted_by_trees(described)
+    assert accepted is None or accepted.isEmpty()
+
+
 def plain_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(zip(words, words[1:], words[2:]))
