@@ -41,3 +41,9 @@ def test_event_backfill_keeps_no_copy_of_parsed_bodies(spark, sf001):
     before = kept()
     days = event_jobs.event_backfill_slices(spark, sf001).collect()
     assert kept() == before and sum(r["rows_written"] for r in days) > 0
+
+
+def test_duplicates_are_grouped_only_where_their_keys_are_dealt_out(spark, sf001):
+    steps = [line for line in _plan(cap.capture_duplicate_records(spark, sf001)).splitlines() if "HashAggregate" in line or "Exchange" in line]
+    assert sum("Exchange" in line for line in steps) == 3
+    assert "REPARTITION_BY_NUM" in steps[-1] and all("REPARTITION_BY_NUM" in line for line in steps if "Exchange" in line)
