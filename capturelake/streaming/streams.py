@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from capturelake.functions import jsonvalues as jv
 from capturelake.functions import paths
-from capturelake.operators import cdc, events
+from capturelake.operators import cdc, decode, events
 from capturelake.operators.keyed_state import KeyedState
 from capturelake.sinks.tables import TableSink, by_partition
 from capturelake.sources import capture, catalog
@@ -108,12 +108,11 @@ def run(query_builder, checkpoint: str, available_now: bool = True, max_batches:
 def wide_table_stream(stream: DataFrame, sink: TableSink, table: str, quarantine_dir: str):
     """A writer that appends each batch's wide rows to the event table, exactly once per batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = events.parse_events(batch).persist()
-        events.quarantine(parsed).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
-        rows = events.wide_rows(parsed).withColumn(LOAD_SLICE, F.lit(f"batch_{batch_id:08d}"))
+        # Finding the few bad bodies takes a second, cheap look at each body; keeping the parsed ones would cost far more.
+        events.quarantine(decode.with_body_status(batch)).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+        rows = events.wide_table(batch).withColumn(LOAD_SLICE, F.lit(f"batch_{batch_id:08d}"))
         sink.ensure(table, events.event_columns(), (LOAD_SLICE,))
         sink.replace_partitions(rows.select(*sink.columns(table)), table)
-        parsed.unpersist()
     return stream.writeStream.foreachBatch(write)
 
 

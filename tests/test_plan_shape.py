@@ -43,6 +43,11 @@ def test_event_backfill_keeps_no_copy_of_parsed_bodies(spark, sf001):
     assert kept() == before and sum(r["rows_written"] for r in days) > 0
 
 
+def test_texts_of_events_do_not_come_from_variants(spark, sf001):
+    columns = er.event_default(spark, sf001)
+    assert "cast(ev#" not in _plan(columns)
+
+
 def test_duplicates_are_grouped_only_where_their_keys_are_dealt_out(spark, sf001):
     steps = [line for line in _plan(cap.capture_duplicate_records(spark, sf001)).splitlines() if "HashAggregate" in line or "Exchange" in line]
     assert sum("Exchange" in line for line in steps) == 3

@@ -7,6 +7,8 @@ import tempfile
 from collections import Counter
 from datetime import datetime, timedelta
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from capturelake.operators.graph import connected_components
 from capturelake.plans import event_jobs
 from capturelake.sinks.tables import TableSink
@@ -47,6 +49,19 @@ def test_a_restarted_stream_catches_up_in_one_batch_when_limited_by_bytes(spark)
     assert len([c for c in os.listdir(f"{root}/checkpoint/commits") if c.isdigit()]) <= 3
 
 
+def test_the_event_stream_keeps_no_copy_of_parsed_bodies(spark, monkeypatch):
+    root = tempfile.mkdtemp()
+    write_archive(spark, f"{root}/archive", [[{"event_name": "view", "page_name": "p"}, ["made up: not an object"]]])
+    kept = []
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: kept.append(df) or df)
+    sink = TableSink(spark, f"{root}/warehouse", "_not_kept")
+    streams.run(streams.wide_table_stream(streams.capture_stream(spark, f"{root}/archive"), sink, "web.page_events", f"{root}/quarantine"),
+                f"{root}/checkpoint")
+    assert event_jobs.table_rows(sink, "web.page_events").count() == 1
+    assert [r["reason"] for r in spark.read.parquet(f"{root}/quarantine").collect()] == ["not_object"]
+    assert not kept
+
+
 def test_windows_close_at_the_watermark_and_open_ones_are_in_the_state(spark):
     rng, root, start = random.Random(6), tempfile.mkdtemp(), datetime(2024, 1, 1)
     files = []
